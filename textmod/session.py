@@ -19,7 +19,8 @@ def build_session(master: str = "local[*]", app: str = "textmod", shuffle_partit
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-         .config("spark.ui.enabled", "false"))
+         .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false"))
     for k, v in (extra or {}).items():
         b = b.config(k, v)
     return b.getOrCreate()
