@@ -50,6 +50,11 @@ elems AS (
 )"""
 
 
+def sq(word: str) -> str:
+    """A SQL string literal."""
+    return "'" + word.replace("'", "''") + "'"
+
+
 def str_list(words) -> str:
     return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
 
