@@ -112,3 +112,25 @@ def positive_weight(spark: SparkSession, base: str, fixed: float | None = None)
 
 POSITIVE_WEIGHT_SQL = f"""WITH {CLEAN_CORPUS_CTE}
 SELECT ({' + '.join(f'(count(*) - sum({x})) / greatest(sum({x}), 1)' for x in lx.LABELS)}) / 6 AS weight FROM clean"""
+
+
+def encode_fixed_length(spark: SparkSession, base: str, max_len: int = 128, vocab_size: int = 30_000) -> DataFrame:
+    """Encode the mixed training corpus for neural training: 128 token ids with
+    [CLS]/[SEP] markers and padding, the attention mask, and the six labels as
+    a float vector. The token vocabulary is fitted on the same corpus and
+    stored next to the encoded table."""
+    from textmod.operators import neural as N
+    from textmod.plans.corpus import mixed
+
+    rows = collapse_copies(mixed(spark, base), "_copies").persist(StorageLevel.MEMORY_AND_DISK)
+    keys = ["source", "source_id"]
+    out = output_dir(spark, "encoded")
+    write_table(N.fit_token_vocabulary(rows, "text", vocab_size), out + "/vocabulary")
+    vocab = spark.read.parquet(out + "/vocabulary")
+    enc = N.encode(rows, vocab, keys, "text", max_len)
+    labels = F.array(*[F.col(l).cast("double") for l in lx.LABELS]).alias("labels")
+    enc = enc.join(rows.select(*keys, labels, "_copies"), keys)
+    result = restore_copies(enc.select(*keys, "input_ids", "attention_mask", "labels", "_copies"), "_copies")
+    write_table(result, out + "/encoded")
+    rows.unpersist()
+    return spark.read.parquet(out + "/encoded")
