@@ -17,7 +17,7 @@ def sf_dir(scale: str = "0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", "textmod-tests", shuffle_partitions=8,
-                      extra={"spark.driver.memory": "4g"})
+                      extra={"spark.driver.memory": "8g"})
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="textmod-test-ckpt-"))
     yield s

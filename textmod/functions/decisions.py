@@ -97,3 +97,13 @@ def round4(x: Column) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den, or 0 when den is 0 (metric convention)."""
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den)
+
+
+def margins_to_scores(probability: Column | None = None, margin: Column | None = None,
+                      hard: Column | None = None) -> Column:
+    """A score from whatever a scorer returns: its probability, else the sigmoid
+    of its margin, else its hard 0/1 label as a last resort."""
+    parts = [c for c in (probability,
+                         None if margin is None else 1.0 / (1.0 + F.exp(-margin)),
+                         None if hard is None else hard.cast("double")) if c is not None]
+    return F.coalesce(*parts) if len(parts) > 1 else parts[0]

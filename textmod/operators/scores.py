@@ -208,3 +208,23 @@ def context_adjust(comments: DataFrame, current: DataFrame, model: str = "v5_2")
 
 def clean_for_serving(df: DataFrame, text_col: str, stop: Sequence[str] = lx.STOP_WORDS) -> DataFrame:
     return df.withColumn("cleaned_text", clean_multilingual(F.col(text_col), stop))
+
+
+# Turkish display names of the labels, in label order.
+LABEL_DISPLAY_NAMES = {"toxic": "Toksik", "severe_toxic": "Ağır Toksik", "obscene": "Müstehcen",
+                       "threat": "Tehdit", "insult": "Hakaret", "identity_hate": "Kimlik Nefreti"}
+
+
+def label_dimension(spark, model: str) -> DataFrame:
+    """(label, display_name, threshold) for one model: six rows, so it is broadcast."""
+    t = lx.thresholds_for(model)
+    return spark.createDataFrame([(l, LABEL_DISPLAY_NAMES[l], float(t[l])) for l in lx.LABELS],
+                                 "label string, display_name string, threshold double")
+
+
+def label_lookup(long: DataFrame, dimension: DataFrame, default_threshold: float = 0.5) -> DataFrame:
+    """Attach display name and threshold to long (…, label, …) rows; an unknown
+    label keeps its name as display name and gets the default threshold."""
+    j = long.join(F.broadcast(dimension), "label", "left")
+    return j.withColumn("display_name", F.coalesce(F.col("display_name"), F.col("label"))) \
+        .withColumn("threshold", F.coalesce(F.col("threshold"), F.lit(default_threshold)))
