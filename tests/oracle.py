@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import glob
 import math
 import os
@@ -19,6 +20,8 @@ def duck(base: str):
 
 
 def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

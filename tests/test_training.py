@@ -2,7 +2,6 @@
 focal-loss gradient matches finite differences, label remapping falls back to
 position."""
 
-import math
 
 import pytest
 from pyspark.sql import functions as F

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,7 +89,9 @@ def token_attributions(docs: DataFrame, bundle: LinearBundle, key: str = "commen
                        alpha: float = RIDGE_ALPHA) -> DataFrame:
     """(key, rank, word, weight): the ``top`` signed word weights per comment,
     explaining the mean of its six scores."""
-    pert = perturbations(docs, key, text, samples).withColumn("_sk", F.struct(key, "sample"))
+    # Perturbations feed both the rescoring and the regression: compute them once.
+    pert = perturbations(docs, key, text, samples).withColumn("_sk", F.struct(key, "sample")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     scores = score_linear(pert.select("_sk", F.col("kept_text").alias("t")), bundle, key="_sk", text="t")
     p = (sum(F.col(l) for l in lx.LABELS) / len(lx.LABELS)).alias("p")
     j = pert.join(scores.select("_sk", p), "_sk").select(key, "sample", "words", "mask", "p")

@@ -12,7 +12,7 @@ from textmod.operators import features as X
 from textmod.operators import sampling as M
 from textmod.operators.ranking import collapse_copies, restore_copies
 from textmod.plans.corpus import clean_training_corpus
-from textmod.plans.sqlparts import CLEAN_CORPUS_CTE, LABEL_LIST
+from textmod.plans.sqlparts import CLEAN_CORPUS_CTE
 from textmod.session import output_dir
 from textmod.sources.writers import write_table
 
