@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,10 +63,13 @@ def fit_vocabulary(corpus: DataFrame, key: str = "comment_id", min_df: int = MIN
                    max_df_share: float = MAX_DF_SHARE, max_features: int = MAX_FEATURES) -> DataFrame:
     """Vocabulary ``(term, df, total, idf, rank)`` of a corpus of cleaned rows in
     which every row counts, identical repeats included."""
-    docs = collapse_copies(corpus.select(key, "cleaned_text"), "_copies")
+    docs = collapse_copies(corpus.select(key, "cleaned_text"), "_copies").persist(StorageLevel.MEMORY_AND_DISK)
     n_docs = docs.agg(F.sum("_copies")).first()[0] or 0
-    counts = doc_term_counts(docs, key, extra=["_copies"])
-    return vocabulary_from_counts(counts, n_docs, "_copies", min_df, max_df_share, max_features)
+    counts = doc_term_counts(docs, key, extra=["_copies"]).persist(StorageLevel.MEMORY_AND_DISK)
+    vocab = vocabulary_from_counts(counts, n_docs, "_copies", min_df, max_df_share, max_features)
+    counts.unpersist()
+    docs.unpersist()
+    return vocab
 
 
 def vocabulary_from_counts(counts: DataFrame, n_docs: int, copies: str = "_copies", min_df: int = MIN_DF,
@@ -75,9 +79,11 @@ def vocabulary_from_counts(counts: DataFrame, n_docs: int, copies: str = "_copie
     Keeps terms with min_df <= df <= max_df_share * N, then the ``max_features``
     terms with the largest total count, ties by term in byte order;
     idf = ln((1 + N) / (1 + df)) + 1. A histogram of totals gives the cut value
-    first, so only the kept terms and the tie group at the cut are ranked."""
+    first, so only the kept terms and the tie group at the cut are ranked. The
+    result is materialised and cached: it is bounded by ``max_features`` rows."""
     stats = counts.groupBy("term").agg(F.sum(copies).alias("df"), F.sum(F.col("n") * F.col(copies)).alias("total"))
-    stats = stats.filter((F.col("df") >= min_df) & (F.col("df") <= max_df_share * n_docs))
+    stats = stats.filter((F.col("df") >= min_df) & (F.col("df") <= max_df_share * n_docs)) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     cut = count_cut(stats, "total", max_features)
     if cut is not None:
         stats = stats.filter(F.col("total") >= cut)
@@ -85,8 +91,11 @@ def vocabulary_from_counts(counts: DataFrame, n_docs: int, copies: str = "_copie
     ranked = positions(stats, [F.col("total").desc(), F.col("term")], bucket, name="rank")
     ranked = ranked.filter(F.col("rank") <= max_features)
     idf = F.log((1 + F.lit(n_docs)) / (1 + F.col("df"))) + 1
-    return ranked.select("term", F.col("df").cast("long").alias("df"), F.col("total").cast("long").alias("total"),
-                         idf.alias("idf"), F.col("rank").cast("int").alias("rank"))
+    vocab = ranked.select("term", F.col("df").cast("long").alias("df"), F.col("total").cast("long").alias("total"),
+                          idf.alias("idf"), F.col("rank").cast("int").alias("rank")).persist()
+    vocab.count()
+    stats.unpersist()
+    return vocab
 
 
 def tfidf(counts: DataFrame, vocabulary: DataFrame, key: str = "comment_id") -> DataFrame:

@@ -73,3 +73,20 @@ def upsert_current_scores(spark: SparkSession, batch: DataFrame, path: str) -> D
     (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
     return spark.read.parquet(path).drop("bucket")
+
+
+# Rows per output file when writing one folder per key.
+ROWS_PER_FILE = 1_000_000
+
+
+def balanced_by_key(df: DataFrame, key: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Repartition so that each key's rows land in ceil(rows / rows_per_file)
+    tasks: one file per folder for ordinary keys, and a hot key split over
+    several tasks instead of one. Row counts per key come from one small
+    aggregate (one row per key), joined back with a measured lookup join."""
+    from textmod.operators.joins import lookup_join
+
+    sizes = df.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).cast("int").alias("_files"))
+    j = lookup_join(df, sizes, [key])
+    salt = F.pmod(F.xxhash64(*[c for c in df.columns]), F.col("_files"))
+    return j.withColumn("_salt", salt).repartition(key, "_salt").drop("_salt", "_files")
