@@ -162,6 +162,24 @@ def fan_out_flags(posts: DataFrame) -> DataFrame:
     return _project(posts, F.col("corpus"), F.col("post_id"), F.col("text"), labels)
 
 
+# Candidate column names of free-form binary corpora, tried in order.
+TEXT_CANDIDATES = ("text", "comment", "tweet", "comment_text")
+LABEL_CANDIDATES = ("label", "class", "offensive", "subtask_a")
+
+
+def map_truthy_labels(df: DataFrame, source: str, id_col: str, truthy: tuple[str, ...] = OFFENSE_TR_TRUE,
+                      labels: tuple[str, ...] = ("toxic", "insult")) -> DataFrame:
+    """A binary corpus whose column names vary: the first candidate text column
+    and label column present are used; a label value in ``truthy`` (compared as
+    text, case-sensitive) sets ``labels``; without a label column every label is 0."""
+    text = next((c for c in TEXT_CANDIDATES if c in df.columns), None)
+    if text is None:
+        raise ValueError(f"no text column among {TEXT_CANDIDATES}")
+    label = next((c for c in LABEL_CANDIDATES if c in df.columns), None)
+    flag = F.col(label).cast("string").isin(*truthy).cast("int") if label else F.lit(0)
+    return _project(df, F.lit(source), F.col(id_col), F.col(text), {l: flag for l in labels})
+
+
 def map_hierarchical(tweets: DataFrame) -> DataFrame:
     return _project(tweets, F.lit("tweets"), F.col("tweet_id"), F.col("tweet"), {
         "toxic": F.upper(F.col("subtask_a")).isin(*TWEET_OFFENSIVE).cast("int"),
