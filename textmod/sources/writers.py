@@ -13,6 +13,7 @@ from textmod.operators.scores import current_scores
 
 # Hash buckets of the keyed score table; a merge rewrites only the buckets its batch touches.
 SCORE_TABLE_BUCKETS = 64
+WRITERS_PER_BUCKET = 16
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -70,7 +71,9 @@ def upsert_current_scores(spark: SparkSession, batch: DataFrame, path: str) -> D
         old = existing.join(F.broadcast(touched), "bucket", "left_semi").drop("failed")
         incoming = incoming.unionByName(old)
     merged = current_scores(incoming.drop("bucket")).withColumn("bucket", bucket).checkpoint(eager=True)
-    (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Each bucket is spread over a few write tasks, so no single task writes a whole bucket.
+    sub = F.pmod(F.xxhash64("comment_id", "model"), F.lit(WRITERS_PER_BUCKET))
+    (merged.repartition("bucket", sub).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
     return spark.read.parquet(path).drop("bucket")
 
