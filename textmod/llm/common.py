@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmod.operators.joins import fits_broadcast
 from textmod.session import shared_dir
 
 # Python stages handle this many bytes of text at a time, whatever the batch size.
@@ -64,3 +65,10 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     rest = groups.where(F.col(size) <= total / HOT_GROUPS)
     return rows.join(F.broadcast(hot), key).unionByName(
         rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(rest, key))
+
+
+def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the ids in ``rejected`` (doc_id). Rows without a doc_id stay. A
+    list of ids that is small enough reaches the texts where they are."""
+    rejected = checkpoint(rejected.select("doc_id"))
+    return docs.join(F.broadcast(rejected) if fits_broadcast(rejected) else rejected, "doc_id", "left_anti")

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmod.llm import byte_bpe, decontaminate, exact_dedup, line_dedup, near_dedup, token_count, token_store
+from textmod.llm import byte_bpe, decontaminate, exact_dedup, language, line_dedup, lm_score, near_dedup, token_count, token_store
 from textmod.session import output_dir
 from textmod.sources.tables import read_table
 
@@ -71,3 +71,17 @@ def without_boilerplate(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's text without the lines that ten or more sources share."""
     cleaned = line_dedup.remove_shared_lines(read_table(spark, tables, "documents"))
     return cleaned.select("doc_id", "n_removed", "text")
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score all documents under models trained on six of seven folds."""
+    docs = read_table(spark, tables, "documents")
+    scores = lm_score.score_texts(docs, fold(7) != 2)
+    return scores.select("doc_id", (fold(7) == 2).alias("held_out"), *scores.columns[1:])
+
+
+def languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict the language of all documents, learning from three of four folds."""
+    docs = read_table(spark, tables, "documents")
+    found = language.identify_languages(docs, fold(4) != 2)
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")

@@ -37,9 +37,9 @@ def word_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(hashes)
 
 
-def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """For each text the sorted distinct hashes of its runs of ``words`` words, with A-Z
-    lower-cased. A text of fewer words has one shingle, a null or blank one none."""
+def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes of all words in order, where each text starts in them, with the end as one
+    more entry), with A-Z lower-cased. A null text has no words."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
@@ -53,8 +53,14 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
     starts = np.flatnonzero(first)
-    hashes = word_hashes(text, starts, np.flatnonzero(last) + 1)
-    for a, b in zip(bounds := np.searchsorted(starts, offsets), bounds[1:]):
+    return word_hashes(text, starts, np.flatnonzero(last) + 1), np.searchsorted(starts, offsets)
+
+
+def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """For each text the sorted distinct hashes of its runs of ``words`` words. A text of
+    fewer words has one shingle, a null or blank one none."""
+    hashes, bounds = text_words(texts)
+    for a, b in zip(bounds, bounds[1:]):
         own = hashes[a:b]
         if a == b:
             yield own
