@@ -3,7 +3,9 @@ the full shingle sets confirm every link.
 
 An odd sketch folds the MinHash samples of a document into a bitmap in which each sample
 flips one bit. Samples that two documents share cancel out in the exclusive-or, so its
-population count estimates how many differ, most precisely where few do.
+population count estimates how many differ, most precisely where few do. A second
+bitmap folds the whole set in the same way. There the count can never exceed the number of
+shingles that only one of two sets has, which rules out most pairs just below the threshold.
 
 Large groups never expand into all pairs. Documents with equal sets count as one.
 Within a band's bucket, all first meet the bucket's smallest and largest member only. What
@@ -30,6 +32,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 25, 5
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 512
+SET_BITS = 1024
 # Candidates are dropped when their estimated similarity lies this many standard
 # deviations below the threshold.
 MARGIN = 5.0
@@ -63,6 +66,12 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool), axis=1, bitorder="little").view(np.int64)
 
 
+def set_parity(shingles: np.ndarray) -> np.ndarray:
+    """The whole set as a bitmap of ``SET_BITS``, in which each shingle flips one bit."""
+    odd = np.bincount((shingles & np.uint64(SET_BITS - 1)).astype(np.int64), minlength=SET_BITS) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+
+
 def most_odd_bits(similarity: float) -> int:
     """The largest population count at which two sketches can still belong to documents
     of at least ``similarity``, within the margin."""
@@ -72,19 +81,21 @@ def most_odd_bits(similarity: float) -> int:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal sets), bands and sketch of every row."""
+    """doc_id, n_shingles, set_id (equal for equal sets), bands and sketch (both bitmaps) of
+    every row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, "text")):
             sizes, ids, samples = [], [], np.zeros((batch.num_rows, SAMPLES), np.uint32)
+            parity = np.zeros((batch.num_rows, SET_BITS // 64), np.int64)
             for i, own in enumerate(shingle_sets(batch["text"], words)):
                 sizes.append(len(own))
                 ids.append(f"{int(np.sum(own)):016x}{int(np.bitwise_xor.reduce(mix(own + FACTOR))):016x}" if len(own) else None)
                 if len(own):
-                    samples[i] = min_hashes(own)
+                    samples[i], parity[i] = min_hashes(own), set_parity(own)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.string()),
-                 pa.array(list(band_keys(samples)), pa.list_(pa.int64())), pa.array(list(odd_sketches(samples)), pa.list_(pa.int64()))],
+                 pa.array(list(band_keys(samples)), pa.list_(pa.int64())), pa.array(list(np.hstack([odd_sketches(samples), parity])), pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "set_id", "bands", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -107,9 +118,11 @@ def shingle_table(docs: DataFrame, words: int) -> DataFrame:
 def may_link(percent: int) -> Column:
     """Whether the sizes and sketches of two sets (n_a, n_b, sketch_a, sketch_b) allow
     the similarity."""
-    odd = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    return sizes & (odd <= most_odd_bits(percent / 100))
+    odd = [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range((SKETCH_BITS + SET_BITS) // 64)]
+    samples, shingles = odd[:SKETCH_BITS // 64], odd[SKETCH_BITS // 64:]
+    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            & (sum(samples, F.lit(0)) <= most_odd_bits(percent / 100))
+            & ((100 + percent) * sum(shingles, F.lit(0)) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
