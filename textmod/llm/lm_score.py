@@ -18,6 +18,8 @@ from textmod.llm.shingles import text_words
 # Words that make up at least this share of all training words, four million at most, are
 # looked up on the executors. The rarer ones meet their counts in a join.
 WORD_SHARE = 1 / 4_000_000
+# Every byte of text takes some hundred bytes of memory here.
+SLICE_BYTES = 4_000_000
 # The key that stands for the end of a text among word hashes.
 END = 0
 
@@ -33,7 +35,7 @@ def count_patterns(texts: DataFrame) -> DataFrame:
     them with the last byte lowest)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in text_slices(whole, "text")):
+        for batch in (part for whole in batches for part in text_slices(whole, "text", SLICE_BYTES)):
             words, _ = text_words(batch["text"])
             stream, starts, ends = byte_stream(lowered(batch["text"]), DEPTH)
             keys = np.zeros(len(stream) - DEPTH, np.uint64)
@@ -92,7 +94,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, keys, logs = model.value
-        for batch in (part for whole in batches for part in text_slices(whole, "text")):
+        for batch in (part for whole in batches for part in text_slices(whole, "text", SLICE_BYTES)):
             own, bounds = text_words(batch["text"])
             row = np.concatenate([np.repeat(np.arange(batch.num_rows), np.diff(bounds)), np.arange(batch.num_rows)])
             own = np.append(own.view(np.int64), np.full(batch.num_rows, END))
