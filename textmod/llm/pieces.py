@@ -15,7 +15,10 @@ from tokenizers import Tokenizer
 
 # Pieces that a worker remembers, about 250 bytes each. Common words come first; the
 # library encodes whatever no longer fits each time.
-CACHE_PIECES = 800_000
+CACHE_PIECES = 700_000
+LIBRARY_TEXTS = 4_000
+# Bytes of text to encode at a time; each takes some thirty bytes of memory.
+TEXT_BYTES = 2_500_000
 # Marks a cut. Texts that contain it, or white space before a space (where the split
 # patterns look at the whole run), are encoded whole.
 CUT = "\x00"
@@ -39,8 +42,9 @@ class PieceEncoder:
         self.cache: dict[str, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The library's results are large, so it gets a few thousand texts at a time.
+        return [np.array(e.ids, "<u4").tobytes() for i in range(0, len(texts), LIBRARY_TEXTS)
+                for e in self.tokenizer.encode_batch_fast(texts[i:i + LIBRARY_TEXTS], add_special_tokens=False)]
 
     def _known(self, pieces: list[str]) -> list[bytes]:
         found = list(map(self.cache.get, pieces))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from textmod.llm.common import share_file, text_slices
-from textmod.llm.pieces import PieceEncoder
+from textmod.llm.pieces import TEXT_BYTES, PieceEncoder
 
 # Texts of more characters than this are encoded in chunks of this size.
 CHUNK_CHARS = 65_536
@@ -74,7 +74,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk: int = CHUNK_CHARS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(shared.value)
-        for batch in (part for whole in batches for part in text_slices(whole, "text")):
+        for batch in (part for whole in batches for part in text_slices(whole, "text", TEXT_BYTES)):
             texts = pc.fill_null(batch["text"], "")
             huge = pc.greater(pc.utf8_length(texts), chunk)
             _, ends = encoder.encode(pc.if_else(huge, "", texts))

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from textmod.llm.common import share_file, text_slices
 from textmod.llm.elias_fano import EliasFano
-from textmod.llm.pieces import PieceEncoder
+from textmod.llm.pieces import TEXT_BYTES, PieceEncoder
 
 BLOCK_SCHEMA = ("part int, base bigint, n_ids bigint, id_bytes int, ids binary, doc_ids array<bigint>, "
                 "ends_low_bits int, ends_low binary, ends_high binary, ends_samples binary")
@@ -46,7 +46,7 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, out: str, end_id: in
         encoder = word_encoder(shared.value, ignore_case)
         id_type = "<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         base = 0
-        for batch in (part for whole in batches for part in text_slices(whole, "text")):
+        for batch in (part for whole in batches for part in text_slices(whole, "text", TEXT_BYTES)):
             ids, starts = encoder.encode(batch["text"])
             ids = np.insert(ids, starts[1:], end_id).astype(id_type)
             ends = EliasFano.encode(starts[1:] + np.arange(1, len(starts)))
