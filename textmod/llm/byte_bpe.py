@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from textmod.llm.common import share_file, text_slices
-from textmod.llm.pieces import PieceEncoder
+from textmod.llm.pieces import TEXT_BYTES, PieceEncoder
 
 # The split pattern published with the rank files: contractions, words, numbers,
 # punctuation and white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Encoding and decoding often share a machine, so the encoder remembers fewer pieces.
+ENCODER_PIECES = 400_000
+
 
 def byte_characters() -> list[str]:
     """The character that stands for each byte value: printable Latin-1 characters for
@@ -61,7 +64,7 @@ def build_tokenizer(ranks: dict[bytes, int], pattern: str = PATTERN) -> Tokenize
 
 @lru_cache(maxsize=2)
 def rank_encoder(content: bytes, pattern: str) -> PieceEncoder:
-    return PieceEncoder(build_tokenizer(read_ranks(content), pattern))
+    return PieceEncoder(build_tokenizer(read_ranks(content), pattern), cache_pieces=ENCODER_PIECES)
 
 
 @lru_cache(maxsize=2)
@@ -93,7 +96,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, offse
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = rank_encoder(shared.value, pattern)
-        for batch in (part for whole in batches for part in text_slices(whole, "text")):
+        for batch in (part for whole in batches for part in text_slices(whole, "text", TEXT_BYTES)):
             ids, starts = encoder.encode(batch["text"])
             own = [ids[a:b] for a, b in zip(starts, starts[1:])]
             columns = [batch["doc_id"], pa.array(np.diff(starts), pa.int64()), pa.array([x.tobytes() for x in own], pa.binary())]
