@@ -25,13 +25,15 @@ from textmod.llm.common import share_file, text_slices
 from textmod.llm.elias_fano import EliasFano
 from textmod.llm.pieces import TEXT_BYTES, PieceEncoder
 
+# Writing runs one encoder for each core, which leaves room for more remembered pieces.
+CACHE_PIECES = 1_000_000
 BLOCK_SCHEMA = ("part int, base bigint, n_ids bigint, id_bytes int, ids binary, doc_ids array<bigint>, "
                 "ends_low_bits int, ends_low binary, ends_high binary, ends_samples binary")
 
 
 @lru_cache(maxsize=2)
 def word_encoder(content: bytes, ignore_case: bool) -> PieceEncoder:
-    return PieceEncoder(Tokenizer.from_str(content.decode()), ignore_case)
+    return PieceEncoder(Tokenizer.from_str(content.decode()), ignore_case, cache_pieces=CACHE_PIECES)
 
 
 def write_token_store(docs: DataFrame, tokenizer_path: str, out: str, end_id: int, ignore_case: bool = False) -> None:
@@ -46,7 +48,7 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, out: str, end_id: in
         encoder = word_encoder(shared.value, ignore_case)
         id_type = "<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         base = 0
-        for batch in (part for whole in batches for part in text_slices(whole, "text", TEXT_BYTES)):
+        for batch in (part for whole in batches for part in text_slices(whole, "text", 2 * TEXT_BYTES)):
             ids, starts = encoder.encode(batch["text"])
             ids = np.insert(ids, starts[1:], end_id).astype(id_type)
             ends = EliasFano.encode(starts[1:] + np.arange(1, len(starts)))
