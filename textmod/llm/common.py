@@ -14,7 +14,7 @@ from textmod.operators.joins import fits_broadcast
 from textmod.session import shared_dir
 
 # Python stages handle this many bytes of text at a time, whatever the batch size.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_500_000
 
 
 def ascii_lower(text: Column) -> Column:
