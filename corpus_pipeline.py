@@ -47,9 +47,8 @@ def unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Encode the texts: doc_id, n_tokens, token_ids, and the text that the ids decode to."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks)
-    return decoded.select("doc_id", "n_tokens", "token_ids", F.col("decoded").cast("string").alias("text"))
+    encoded = byte_bpe.encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"), decoded=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [

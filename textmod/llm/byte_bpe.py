@@ -21,7 +21,7 @@ from textmod.llm.pieces import TEXT_BYTES, PieceEncoder
 # punctuation and white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Encoding and decoding often share a machine, so the encoder remembers fewer pieces.
+# Each task starts with an empty memory of pieces, so that idle workers hold none.
 ENCODER_PIECES = 400_000
 
 
@@ -63,8 +63,8 @@ def build_tokenizer(ranks: dict[bytes, int], pattern: str = PATTERN) -> Tokenize
 
 
 @lru_cache(maxsize=2)
-def rank_encoder(content: bytes, pattern: str) -> PieceEncoder:
-    return PieceEncoder(build_tokenizer(read_ranks(content), pattern), cache_pieces=ENCODER_PIECES)
+def rank_tokenizer(content: bytes, pattern: str) -> Tokenizer:
+    return build_tokenizer(read_ranks(content), pattern)
 
 
 @lru_cache(maxsize=2)
@@ -85,30 +85,37 @@ def character_starts(text: bytes, tokens: list[bytes]) -> np.ndarray:
     return (np.cumsum(leads) - 1)[np.cumsum(sizes) - sizes].astype("<i4")
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, offsets: bool = False) -> DataFrame:
+def token_bytes(ids: np.ndarray, table: list[bytes]) -> bytes:
+    return b"".join(map(table.__getitem__, ids.tolist()))
+
+
+def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, offsets: bool = False, decoded: bool = False) -> DataFrame:
     """Token ids of every text: doc_id, n_tokens and token_ids (little-endian unsigned
     32-bit integers). ``offsets`` adds char_starts, the character index at which each
-    token starts (little-endian signed 32-bit integers).
+    token starts (little-endian signed 32-bit integers), and ``decoded`` the bytes that the ids
+    decode to, as ``decode_ids`` gives them.
 
     Whole texts are encoded, one result row for each input row; a null or empty text has
     no tokens. Other columns of ``docs`` are ignored."""
     shared = share_file(docs.sparkSession, ranks_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = rank_encoder(shared.value, pattern)
+        encoder = PieceEncoder(rank_tokenizer(shared.value, pattern), cache_pieces=ENCODER_PIECES)
+        table = token_table(shared.value)
         for batch in (part for whole in batches for part in text_slices(whole, "text", TEXT_BYTES)):
             ids, starts = encoder.encode(batch["text"])
             own = [ids[a:b] for a, b in zip(starts, starts[1:])]
             columns = [batch["doc_id"], pa.array(np.diff(starts), pa.int64()), pa.array([x.tobytes() for x in own], pa.binary())]
             if offsets:
-                table = token_table(shared.value)
                 columns.append(pa.array([character_starts((t or "").encode(), [table[i] for i in x]).tobytes()
                                          for t, x in zip(batch["text"].to_pylist(), own)], pa.binary()))
+            if decoded:
+                columns.append(pa.array([token_bytes(x, table) for x in own], pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["doc_id", "n_tokens", "token_ids", *["char_starts"] * offsets]
+    names = ["doc_id", "n_tokens", "token_ids", *["char_starts"] * offsets, *["decoded"] * decoded]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens bigint, token_ids binary" + ", char_starts binary" * offsets
+    schema = f"doc_id {kind}, n_tokens bigint, token_ids binary" + ", char_starts binary" * offsets + ", decoded binary" * decoded
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
@@ -122,7 +129,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_table(shared.value)
         for batch in (part for whole in batches for part in text_slices(whole, "token_ids")):
-            texts = [None if ids is None else b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+            texts = [None if ids is None else token_bytes(np.frombuffer(ids, "<u4"), table)
                      for ids in batch["token_ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 

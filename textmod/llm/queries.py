@@ -62,8 +62,7 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode each document to byte-level BPE ids, decode them, and give digests of both."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode_texts(read_table(spark, tables, "documents"), ranks)
-    return byte_bpe.decode_ids(encoded, ranks).select(
+    return byte_bpe.encode_texts(read_table(spark, tables, "documents"), ranks, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
