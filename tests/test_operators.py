@@ -61,7 +61,7 @@ def test_baseline_label_diff(spark):
     base = spark.createDataFrame([("c", 0.2, None, 0.1, 0.1, 0.1, 0.1)], f"comment_id string, {cols}")
     got = {r["label"]: r for r in baseline_label_diff(current_scores(scores), base).collect()}
     assert got["toxic"]["delta"] == pytest.approx(0.25) and got["toxic"]["agree"] is False
-    assert got["severe_toxic"]["baseline"] == 0.0 and got["severe_toxic"]["agree"] is True
+    assert got["severe_toxic"]["baseline_score"] == 0.0 and got["severe_toxic"]["agree"] is True
 
 
 def test_approx_quantiles_within_rank_bounds(spark):

@@ -57,7 +57,7 @@ def test_map_truthy_labels_picks_present_columns(spark):
     from textmod.operators.corpus import map_truthy_labels
     # Made-up rows in a corpus whose columns are named differently.
     df = spark.createDataFrame([(1, "bad words here", "OFF"), (2, "fine words", "NOT"), (3, "x", None)],
-                               "id long, comment string, class string")
+                               "id long, comment string, is_offensive string")
     got = {r["source_id"]: (r["toxic"], r["insult"], r["obscene"]) for r in map_truthy_labels(df, "tr", "id").collect()}
     assert got == {"1": (1, 1, 0), "2": (0, 0, 0), "3": (0, 0, 0)}
     no_label = spark.createDataFrame([(1, "words")], "id long, text string")

@@ -163,8 +163,8 @@ def fan_out_flags(posts: DataFrame) -> DataFrame:
 
 
 # Candidate column names of free-form binary corpora, tried in order.
-TEXT_CANDIDATES = ("text", "comment", "tweet", "comment_text")
-LABEL_CANDIDATES = ("label", "class", "offensive", "subtask_a")
+TEXT_CANDIDATES = ("text", "sentence", "tweet", "comment", "comment_text")
+LABEL_CANDIDATES = ("label", "offensive", "is_offensive", "target")
 
 
 def map_truthy_labels(df: DataFrame, source: str, id_col: str, truthy: tuple[str, ...] = OFFENSE_TR_TRUE,

@@ -224,12 +224,13 @@ def tune_and_report(elements: DataFrame, model: str = "v5_2") -> DataFrame:
     e = e.withColumn("half", F.when(F.substring(seeded_hash("comment_id"), 1, 1) < "8", "validation")
                      .otherwise("test"))
     val, test = e.filter(F.col("half") == "validation"), e.filter(F.col("half") == "test")
-    tuned = tune_label_thresholds(val, by=("label",)).withColumnRenamed("f1", "f1_validation")
+    labels = e.select("label").distinct()
+    tuned = labels.join(tune_label_thresholds(val, by=("label",)), "label", "left").select(
+        "label", F.coalesce("threshold", F.lit(0.5)).alias("threshold"), F.coalesce("f1", F.lit(0.0)).alias("f1_validation"))
     on_test = f1_at(test, tuned.select("label", "threshold"), ["label"], strict=True).withColumnRenamed("f1", "f1_test")
-    default = (f1_at(test, val.select("label").distinct().withColumn("threshold", F.lit(0.5)), ["label"], strict=False)
+    default = (f1_at(test, labels.withColumn("threshold", F.lit(0.5)), ["label"], strict=False)
                .withColumnRenamed("f1", "f1_test_default"))
-    labels = e.select("label").distinct()
-    return (labels.join(tuned, "label", "left").join(on_test, "label", "left").join(default, "label", "left")
+    return (tuned.join(on_test, "label", "left").join(default, "label", "left")
             .select("label", "threshold", "f1_validation",
                     F.coalesce("f1_test", F.lit(0.0)).alias("f1_test"),
                     F.coalesce("f1_test_default", F.lit(0.0)).alias("f1_test_default")))

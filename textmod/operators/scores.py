@@ -179,8 +179,9 @@ def explanation_target(current: DataFrame, model: str = "v5_2") -> DataFrame:
 
 
 def _fold(c):
-    # Lowercase while keeping 'İ' distinct from 'i'.
-    return F.lower(F.regexp_replace(c, "İ", "\ue000"))
+    # Upper case first, so that 'ß' meets 'SS'. The Turkish 'İ' and 'ı' stay distinct from 'i', and
+    # both forms of the Greek small sigma are one.
+    return F.translate(F.lower(F.upper(F.translate(c, "İı", "\ue000\ue001"))), "ς", "σ")
 
 
 def keyword_slice(comments: DataFrame, current: DataFrame, keyword: str, model: str = "v5_2",

@@ -69,9 +69,12 @@ SELECT coalesce(a.name, b.name) AS model, f1_a, f1_b, f1_b - f1_a AS delta FROM
 
 
 def metric_regression(spark: SparkSession, base: str, version_a: str = "v5", version_b: str = "v5_2",
-                      target: float = 0.70) -> DataFrame:
-    """Per-label F1 change between the winning test runs of two versions."""
+                      target: float = 0.70, run_a: int | None = None, run_b: int | None = None) -> DataFrame:
+    """Per-label F1 change from run a to run b; by default these are the winning test runs of
+    two versions."""
     r = runs(spark, base)
+    if run_a is not None and run_b is not None:
+        return R.metric_regression(r, run_a, run_b, target)
     ids = {row["version"]: row["run_id"] for row in
            R.winners(r.filter(F.col("version").isin(version_a, version_b))).select("version", "run_id").collect()}
     return R.metric_regression(r, ids.get(version_a, -1), ids.get(version_b, -1), target)

@@ -37,13 +37,17 @@ def read_clean_corpus(spark: SparkSession, path: str, text: str = "cleaned_text"
 
 def read_dataset_splits(spark: SparkSession, paths: dict[str, str], columns: Sequence[str]) -> DataFrame:
     """Stack whichever of the named split tables exist, with a ``split`` column;
-    an absent optional source gives an empty corpus with the requested columns."""
+    an absent optional source gives an empty corpus with the requested columns. A split
+    that exists but lacks a column is an error."""
     parts = []
     for split, path in paths.items():
         try:
-            parts.append(spark.read.parquet(path).select(*columns).withColumn("split", F.lit(split)))
-        except AnalysisException:
+            stored = spark.read.parquet(path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             continue
+        parts.append(stored.select(*columns).withColumn("split", F.lit(split)))
     if not parts:
         fields = ", ".join(f"{c} string" for c in columns)
         return spark.createDataFrame([], f"{fields}, split string")

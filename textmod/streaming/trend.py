@@ -23,7 +23,8 @@ def level_counts_by_day(scores: DataFrame) -> DataFrame:
     """(model, day, n_safe, n_caution, n_toxic, failed) over a batch or stream of score rows."""
     failed = D.is_failed()
     lv = D.level(F.when(~failed, D.overall()))
-    day = F.to_date(F.col("scored_at"))
+    # The UTC day, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("scored_at") / 86_400_000_000).cast("int"))
 
     def n(cond: Column) -> Column:
         return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
