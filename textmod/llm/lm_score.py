@@ -69,7 +69,7 @@ def fit_tree(grams: DataFrame) -> ContextTree:
     for depth in range(DEPTH + 1):
         own = rows[rows["depth"] == depth]
         contexts, at = np.unique(own["context"].to_numpy(np.int64), return_inverse=True)
-        table = np.zeros((max(len(contexts), depth == 0), 256), np.int64)
+        table = np.zeros((max(len(contexts), int(depth == 0)), 256), np.int64)
         table[at, own["byte"].to_numpy(np.int64)] = own["n"]
         levels.append((contexts if len(contexts) or depth else np.zeros(1, np.int64), table))
     return ContextTree.fit(levels)
