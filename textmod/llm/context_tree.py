@@ -28,7 +28,7 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
 def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How often each of a byte's 255 binary decisions came out 0 and 1, from the highest
     bit down, given how often each byte value occurred (last axis)."""
-    halves = [counts.reshape(len(counts), 1 << level, 2, -1).sum(axis=3) for level in range(8)]
+    halves = [counts.reshape(len(counts), 1 << level, 2, 128 >> level).sum(axis=3) for level in range(8)]
     return tuple(np.concatenate([h[:, :, bit] for h in halves], axis=1).astype(np.float64) for bit in (0, 1))
 
 
@@ -42,7 +42,7 @@ def byte_log10(one: np.ndarray) -> np.ndarray:
     total = np.zeros((len(one), 1))
     for level in range(8):
         p = one[:, (1 << level) - 1:(2 << level) - 1]
-        total = (total[:, :, None] + np.log10(np.stack([1 - p, p], axis=2))).reshape(len(one), -1)
+        total = (total[:, :, None] + np.log10(np.stack([1 - p, p], axis=2))).reshape(len(one), 2 << level)
     return total.astype(np.float32)
 
 

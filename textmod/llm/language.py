@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 
@@ -25,15 +26,22 @@ CACHE_WORDS = 1_000_000
 NOT_LETTERS = r"\PL+"
 
 
-def training_sample(docs: DataFrame, rows: int) -> list[tuple[str, list[str]]]:
-    """(language, words) of about ``rows`` random texts for each language."""
+def fit_model(docs: DataFrame, rows: int) -> LanguageField:
+    """Learn from about ``rows`` random texts of each language. The bounded sample meets in one
+    task; only the finished model reaches the driver."""
     labelled = docs.where("lang is not null and text is not null").select("lang", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)).alias("draw"))
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return []
+        return LanguageField.fit([])
     limits = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1, rows / n) * 1_000_000))])
-    drawn = labelled.where(F.col("draw") <= limits[F.col("lang")]).select("lang", "text").limit(2 * rows * len(sizes))
-    return sorted((r["lang"], re.findall(r"[^\W\d_]+", r["text"].lower())) for r in drawn.toLocalIterator())
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = sorted((r["lang"], re.findall(r"[^\W\d_]+", r["text"].lower())) for batch in batches for r in batch.to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(LanguageField.fit(texts))], pa.binary())], ["model"])
+
+    drawn = labelled.where(F.col("draw") <= limits[F.col("lang")]).select("lang", "text").limit(2 * rows * len(sizes)).repartition(1)
+    model = drawn.mapInArrow(fit, "model binary").first()
+    return pickle.loads(model["model"]) if model else LanguageField.fit([])
 
 
 class WordLabeller:
@@ -82,7 +90,7 @@ def identify_languages(docs: DataFrame, training: Column, rows: int = TRAINING_R
     the whole text and score that mean. Texts without a letter, null ones too, and all texts
     when there is nothing to learn from, are ``und`` with score 0. ``words`` adds word_langs, the
     most likely language of each word in order. Other columns of ``docs`` are ignored."""
-    model = LanguageField.fit(training_sample(docs.where(training), rows))
+    model = fit_model(docs.where(training), rows)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -100,7 +100,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             own = np.append(own.view(np.int64), np.full(batch.num_rows, END))
             at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
             known = keys[at] == own if len(keys) else np.zeros(len(own), bool)
-            sums = np.bincount(row[known], logs[at[known]], batch.num_rows)
+            sums = np.bincount(row[known], logs[at[known]], batch.num_rows).astype(float)
             rare = pd.DataFrame({"row": row[~known], "key": own[~known]}).groupby(["row", "key"]).size().reset_index(name="n")
             cuts = pa.array(np.searchsorted(rare["row"], np.arange(batch.num_rows + 1)), pa.int32())
             lists = [pa.ListArray.from_arrays(cuts, pa.array(rare[c].to_numpy(), pa.int64())) for c in ("key", "n")]
