@@ -51,8 +51,9 @@ def share_file(spark: SparkSession, path: str):
 
 
 # Groups with more than a ten-thousandth of all rows are hot: there are fewer than this
-# many, so they can always be broadcast.
+# many, so they can always be broadcast. Groups below HOT_ROWS burden no task.
 HOT_GROUPS = 10_000
+HOT_ROWS = 10_000
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
@@ -61,8 +62,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     ``size`` counts the rows of a group, and ``total`` all rows. Hot groups reach their rows by
     broadcast, so that no task receives a whole hot group; the others meet in a shuffle.
     ``groups`` should be a stored table, since it is read three times."""
-    hot = groups.where(F.col(size) > total / HOT_GROUPS)
-    rest = groups.where(F.col(size) <= total / HOT_GROUPS)
+    limit = max(total / HOT_GROUPS, HOT_ROWS)
+    hot = groups.where(F.col(size) > limit)
+    if total <= limit or hot.isEmpty():
+        return rows.join(groups, key)
+    rest = groups.where(F.col(size) <= limit)
     return rows.join(F.broadcast(hot), key).unionByName(
         rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(rest, key))
 
