@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmod.operators.joins import fits_broadcast
-from textmod.session import shared_dir
+from textmod.session import output_dir, shared_dir
 
 # Python stages handle this many bytes of text at a time, whatever the batch size.
 SLICE_BYTES = 2_500_000
@@ -29,6 +29,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table in the cluster's shared folder and read from there.
+
+    Loops need this at least once a round. A checkpoint keeps the planner's size estimate,
+    which every join multiplies, so its digits double with each join until they fill the
+    driver's memory. A table has its true size."""
+    path = output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut ``batch`` into runs of rows whose ``column`` holds about ``limit`` bytes. A
     longer text gets a slice of its own."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmod.llm.common import checkpoint, join_groups
+from textmod.llm.common import checkpoint, join_groups, stored
 
 
 def _star(pairs: DataFrame, total: int) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     the smallest node around it, then its smaller ones. Every component shrinks to a star in
     a few rounds, and no node's neighbours are gathered in one task. Null ends and links
     of a node to itself are ignored."""
-    edges = checkpoint(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
     before = None
     while True:
         total, state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
@@ -34,5 +34,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = _star(both, 2 * total).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         large = checkpoint(large)
         small = _star(large, 2 * total)
-        edges = checkpoint(small.select("a", F.col("low").alias("b")).unionByName(
-            small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct())
+        edges = stored(small.select("a", F.col("low").alias("b")).unionByName(
+            small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct(), "components")
