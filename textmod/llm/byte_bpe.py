@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from textmod.llm.common import share_file, text_slices
+from textmod.llm.common import frees_memory, share_file, text_slices
 from textmod.llm.pieces import TEXT_BYTES, PieceEncoder
 
 # The split pattern published with the rank files: contractions, words, numbers,
@@ -22,7 +22,7 @@ from textmod.llm.pieces import TEXT_BYTES, PieceEncoder
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Each task starts with an empty memory of pieces, so that idle workers hold none.
-ENCODER_PIECES = 400_000
+ENCODER_PIECES = 200_000
 
 
 def byte_characters() -> list[str]:
@@ -99,6 +99,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, offse
     no tokens. Other columns of ``docs`` are ignored."""
     shared = share_file(docs.sparkSession, ranks_path)
 
+    @frees_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(rank_tokenizer(shared.value, pattern), cache_pieces=ENCODER_PIECES)
         table = token_table(shared.value)
@@ -126,6 +127,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     casts to a string without loss. Null ids decode to null, unknown ids raise an error."""
     shared = share_file(encoded.sparkSession, ranks_path)
 
+    @frees_memory
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_table(shared.value)
         for batch in (part for whole in batches for part in text_slices(whole, "token_ids")):

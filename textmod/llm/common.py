@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -54,6 +56,22 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         yield batch.slice(start)
 
 
+def frees_memory(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """A function over Arrow batches that gives freed memory back to the system when it
+    ends. Spark keeps its Python workers, and allocators keep what was freed, so idle workers
+    would otherwise take room from later stages."""
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+
+    return run
+
+
 def share_file(spark: SparkSession, path: str):
     """Broadcast a small local file (a tokenizer) to the executors, which then need no
     copy of it on disk."""

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmod.llm.common import text_slices
+from textmod.llm.common import frees_memory, text_slices
 from textmod.llm.crf import LanguageField, marginals
 
 # Labelled texts from which the model learns, for each language. All others are scored
@@ -35,6 +35,7 @@ def fit_model(docs: DataFrame, rows: int) -> LanguageField:
         return LanguageField.fit([])
     limits = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1, rows / n) * 1_000_000))])
 
+    @frees_memory
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = sorted((r["lang"], re.findall(r"[^\W\d_]+", r["text"].lower())) for batch in batches for r in batch.to_pylist())
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(LanguageField.fit(texts))], pa.binary())], ["model"])
@@ -93,6 +94,7 @@ def identify_languages(docs: DataFrame, training: Column, rows: int = TRAINING_R
     model = fit_model(docs.where(training), rows)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @frees_memory
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = WordLabeller(shared.value)
         languages = np.array([*shared.value.languages, UNKNOWN], object)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmod.llm.common import checkpoint, join_groups, text_slices
+from textmod.llm.common import checkpoint, frees_memory, join_groups, text_slices
 from textmod.llm.components import connected_components
 from textmod.llm.shingles import FACTOR, mix, shingle_sets
 from textmod.operators.joins import lookup_join
@@ -84,6 +84,7 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, n_shingles, set_id (equal for equal sets), bands and sketch (both bitmaps) of
     every row."""
 
+    @frees_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, "text")):
             sizes, ids, samples = [], [], np.zeros((batch.num_rows, SAMPLES), np.uint32)
@@ -106,6 +107,7 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
 def shingle_table(docs: DataFrame, words: int) -> DataFrame:
     """doc_id and the full shingle set of every row."""
 
+    @frees_memory
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, "text")):
             own = pa.array([s.view(np.int64) for s in shingle_sets(batch["text"], words)], pa.list_(pa.int64()))
