@@ -8,14 +8,16 @@ the bucketed exact ranking, never a global window."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmod.functions import lexicons as lx
 from textmod.functions.hashing import hash_bucket, seeded_hash
 from textmod.functions.text import word_count
 from textmod.operators.corpus import any_label, n_labels
-from textmod.operators.ranking import collapse_copies, first_rows, positions
+from textmod.operators.ranking import collapse_copies, first_rows
 
 LABEL_COLS = list(lx.LABELS)
 
@@ -132,22 +134,22 @@ def _positive_elements(corpus: DataFrame, value: Column) -> DataFrame:
 
 
 def length_box_by_label(corpus: DataFrame, clip: int = 300) -> DataFrame:
-    """Quartiles (linear interpolation), 1.5 IQR whiskers and outliers of clipped word counts per label."""
+    """Quartiles (linear interpolation), 1.5 IQR whiskers and outliers of clipped word counts per label.
+
+    One pass counts the rows of each length. A label then has at most ``clip`` + 1 lengths, which
+    one row holds as an array."""
     el = _positive_elements(corpus, F.least(word_count("cleaned_text"), F.lit(clip)))
-    q = el.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.percentile("x", [0.25, 0.5, 0.75]).alias("q"))
-    q = q.select("label", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    # At most six labels: the quartile table is broadcast back to the rows.
-    j = el.join(F.broadcast(q), "label")
-    lo_fence, hi_fence = F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr")
-    wk = j.groupBy("label").agg(F.min(F.when(F.col("x") >= lo_fence, F.col("x"))).alias("whisker_low"),
-                                F.max(F.when(F.col("x") <= hi_fence, F.col("x"))).alias("whisker_high"))
-    j2 = el.join(F.broadcast(wk), "label")
-    out = j2.groupBy("label").agg(F.count_if((F.col("x") < F.col("whisker_low")) | (F.col("x") > F.col("whisker_high")))
-                                  .alias("outliers"))
-    return (q.join(wk, "label").join(out, "label")
-            .select("label", "n", "q1", "median", "q3", F.col("whisker_low").cast("double").alias("whisker_low"),
-                    F.col("whisker_high").cast("double").alias("whisker_high"), "outliers"))
+    lengths = el.groupBy("label", "x").agg(F.count(F.lit(1)).alias("rows"))
+    box = lengths.groupBy("label").agg(F.sum("rows").alias("n"), F.percentile("x", [0.25, 0.5, 0.75], F.col("rows")).alias("q"),
+                                       F.collect_list(F.struct("x", "rows")).alias("lengths"))
+    box = box.select("label", "n", "lengths", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    box = box.select("*", F.array_min(F.filter("lengths.x", lambda x: x >= F.col("q1") - reach)).alias("low"),
+                     F.array_max(F.filter("lengths.x", lambda x: x <= F.col("q3") + reach)).alias("high"))
+    outside = F.filter("lengths", lambda v: (v["x"] < F.col("low")) | (v["x"] > F.col("high")))
+    return box.select("label", "n", "q1", "median", "q3", F.col("low").cast("double").alias("whisker_low"),
+                      F.col("high").cast("double").alias("whisker_high"),
+                      F.aggregate(outside, F.lit(0).cast("long"), lambda total, v: total + v["rows"]).alias("outliers"))
 
 
 def mean_length_by_label(corpus: DataFrame) -> DataFrame:
@@ -192,28 +194,27 @@ def _word_counts(rows: DataFrame, cls: str) -> DataFrame:
     return words.groupBy("term").agg(F.sum("_copies").alias("n")).withColumn("class", F.lit(cls))
 
 
-def _rank_terms(counts: DataFrame, k: int) -> DataFrame:
-    bucket = F.struct((-F.col("n")).alias("neg_n"), F.substring("term", 1, 1).alias("c"))
-    return positions(counts, [F.col("n").desc(), F.col("term")], bucket, partition_by=["class"], name="rank").filter(
-        F.col("rank") <= k)
+def _rank_terms(k: int, *classes: DataFrame) -> DataFrame:
+    """The ``k`` most frequent terms of each class. Only these are ranked; every task keeps
+    its own best ``k`` before they meet."""
+    order = [F.col("n").desc(), F.col("term")]
+    top = reduce(DataFrame.unionByName, [counts.orderBy(*order).limit(k) for counts in classes])
+    return top.withColumn("rank", F.row_number().over(Window.partitionBy("class").orderBy(*order)))
 
 
 def top_terms(corpus: DataFrame, k: int = 100, clean_sample: int = 10_000) -> DataFrame:
     """The k most frequent words of toxic rows and of a fixed sample of non-toxic rows."""
     toxic = collapse_copies(corpus.filter(F.col("toxic") == 1).select("comment_id", "cleaned_text"), "_copies")
     clean = _hash_sample(corpus, F.col("toxic") == 0, clean_sample)
-    counts = _word_counts(toxic, "toxic").unionByName(_word_counts(clean, "clean"))
-    return _rank_terms(counts, k).select("class", "term", "n", F.col("rank").cast("int").alias("rank"))
+    return _rank_terms(k, _word_counts(toxic, "toxic"), _word_counts(clean, "clean")).select("class", "term", "n", "rank")
 
 
 def term_cloud_weights(corpus: DataFrame, k: int = 150, per_class: int = 20_000) -> DataFrame:
     """Top words per any-label class over a fixed sample, scaled to the class's top count."""
     pos = _hash_sample(corpus, any_label(), per_class)
     neg = _hash_sample(corpus, ~any_label(), per_class)
-    counts = _word_counts(pos, "positive").unionByName(_word_counts(neg, "negative"))
-    top = _rank_terms(counts, k)
-    best = top.filter(F.col("rank") == 1).select("class", F.col("n").alias("_max"))
-    return top.join(F.broadcast(best), "class").select("class", "term", "n", (F.col("n") / F.col("_max")).alias("weight"))
+    top = _rank_terms(k, _word_counts(pos, "positive"), _word_counts(neg, "negative"))
+    return top.select("class", "term", "n", (F.col("n") / F.max("n").over(Window.partitionBy("class"))).alias("weight"))
 
 
 APPROX_ACCURACY = 10_000
