@@ -30,7 +30,7 @@ def test_trend_days_are_utc_in_any_session(spark):
 
 
 def test_text_after_a_json_value_is_invalid(spark):
-    bodies = ['{"attributeScores": {}}', '{"a": 1} xyz', '{"a": 1}, 2', '{"a"', "", None]
+    bodies = ['{"attributeScores": {}, "attributeScores": {}}', '{"a": 1} xyz', '{"a": 1}, 2', '{"a"', "", None]
     rows = [(str(i), "attribute", dt.datetime(2024, 1, 1), 200, body) for i, body in enumerate(bodies)]
     responses = spark.createDataFrame(rows, "comment_id string, provider string, requested_at timestamp, status int, body string")
     assert [r["comment_id"] for r in B.attribute_scores(responses).collect()] == ["0"]

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from textmod.operators import ranking
 from textmod.operators import sampling as M
 
 
@@ -33,6 +34,21 @@ def test_shards(spark):
     assert [s for _, s in got][:4] == [1, 1, 2, 2]
 
 
+def test_shards_of_ids_with_a_common_prefix(spark, monkeypatch):
+    monkeypatch.setattr(M, "BOUND_SAMPLE", 40)
+    monkeypatch.setattr(M, "KEY_RANGES", 10)
+    df = spark.createDataFrame([(f"same-prefix-{i:04d}",) for i in range(500)], "comment_id string").repartition(5)
+    got = sorted((r["comment_id"], r["shard"]) for r in M.shard_ids(df).collect())
+    assert [s for _, s in got] == [i // 25 + 1 for i in range(500)]
+
+
+def test_copies_are_restored_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "COPY_CHUNK", 10)
+    df = spark.createDataFrame([("a", 1), ("b", 10), ("c", 34), (None, 2)], "k string, _copies long")
+    got = {r["k"]: r["count"] for r in ranking.restore_copies(df).groupBy("k").count().collect()}
+    assert got == {"a": 1, "b": 10, "c": 34, None: 2}
+
+
 def test_cap_sample_takes_all_when_fewer(spark):
     df = spark.createDataFrame([(i,) for i in range(5)], "post_id long")
     assert M.cap_sample(df, 10).count() == 5

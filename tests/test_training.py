@@ -11,6 +11,7 @@ from textmod.operators import training as T
 from textmod.operators.baselines import remap_baseline_labels
 from textmod.operators.head import fit_head, grad_expr, loss_expr
 from textmod.operators.linear import score_linear
+from tests.conftest import sf_dir
 
 # Made-up training rows: toxic rows carry planted words, clean rows do not.
 TOXIC = ["you idiot moron", "stupid idiot again", "moron idiot stupid", "total idiot here", "stupid moron"]
@@ -76,3 +77,35 @@ def test_remap_falls_back_to_position(spark):
     assert (got["b"]["toxic"], got["b"]["severe_toxic"], got["b"]["obscene"]) == (0.8, 0.2, 0.0)
     assert got["c"]["toxic"] is None
     assert got["d"]["toxic"] == 0.6 and got["d"]["is_toxic"] is True
+
+
+@pytest.mark.parametrize("fit", [
+    lambda ts: T.fit_forest(ts, trees=5, max_depth=4), lambda ts: T.fit_boosted(ts, rounds=3), T.fit_calibrated_svm, lambda ts: T.fit_logistic(ts)[0]])
+def test_every_family_scores_alike_after_a_reload(spark, corpus, tmp_path, fit):
+    docs = corpus.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(4)))).withColumn("comment_id", F.concat("comment_id", F.col("copy").cast("string"))).drop("copy")
+    model = fit(T.training_set(docs))
+    model.save(str(tmp_path / "model"))
+    probe = docs.select("comment_id", "cleaned_text").union(spark.createDataFrame([("empty", None)], "comment_id string, cleaned_text string"))
+    before, after = ({r["comment_id"]: r for r in T.score_texts(probe, m, text="cleaned_text").collect()}
+                     for m in (model, T.load_model(spark, str(tmp_path / "model"))))
+    assert before == after and before["empty"]["toxic"] == 0
+    assert min(before[f"t{i}1"]["toxic"] for i in range(len(TOXIC))) > max(before[f"c{i}1"]["toxic"] for i in range(len(CLEAN)))
+
+
+def test_training_selects_one_winner_and_reuses_stored_families(spark, tmp_path):
+    from textmod.plans.training import train_and_select_model
+    run = lambda reuse: {r["model"]: r for r in train_and_select_model(
+        spark, sf_dir("0.001"), ("logistic", "boosted_trees"), rounds=2, reuse=reuse, out=str(tmp_path / "out")).collect()}
+    first, again = run(False), run(True)
+    assert sum(r["is_best"] for r in first.values()) == 1 and first["logistic"]["f1_macro"] > 0
+    for name, row in first.items():
+        assert row["train_seconds"] > 0 and again[name]["train_seconds"] == 0
+        assert again[name]["f1_macro"] == pytest.approx(row["f1_macro"]) and 0 <= row["f1_micro"] <= 1
+
+
+def test_irony_model_is_stored_with_its_report(spark, tmp_path):
+    from textmod.operators.linear import LinearBundle
+    from textmod.plans.training import train_irony_classifier
+    report = {r["split"]: r for r in train_irony_classifier(spark, sf_dir("0.001"), out=str(tmp_path / "irony")).collect()}
+    assert set(report) == {"validation", "test"} and all(0 <= r["accuracy"] <= 1 for r in report.values())
+    assert set(LinearBundle.load(spark, str(tmp_path / "irony")).intercepts) == {"label"}

@@ -17,6 +17,7 @@ from textmod.functions import decisions as D
 from textmod.functions import lexicons as lx
 from textmod.operators.ranking import positions
 from textmod.operators.scores import usable
+from textmod.session import shared_dir
 
 
 def scored_elements(current: DataFrame, labels: DataFrame, models: Sequence[str] | None = None) -> DataFrame:
@@ -73,17 +74,28 @@ def multilabel_metrics(elements: DataFrame, threshold: float = 0.5) -> DataFrame
         "precision_macro", "recall_macro", "f1_macro", "accuracy")
 
 
+# Ranges of distinct scores that are ranked on their own, for each model and label.
+SCORE_BUCKETS = 256
+
+
 def roc_auc(elements: DataFrame) -> DataFrame:
     """Exact ROC AUC per (model, label) by the rank-sum formula, ties at half
     credit, plus the macro mean per model (null if any label's AUC is null).
 
     Counts are first reduced to one row per distinct score; the running count of
-    negatives below each score is computed per score bucket with offsets, so no
-    single task sees all the scores of a (model, label)."""
+    negatives below each score is computed per score bucket with offsets. The
+    buckets lie between approximate quantiles, so they stay even where scores crowd
+    near 0, and no single task sees all the scores of a (model, label)."""
     by_score = elements.groupBy("model", "label", "score").agg(
         F.count_if(F.col("y") == 1).alias("p"), F.count_if(F.col("y") != 1).alias("n"))
-    ranked = positions(by_score, [F.col("score")], F.floor(F.col("score") * 4096),
-                       partition_by=["model", "label"], weight="n", name="neg_pos")
+    # Both are read more than once, and approximate quantiles may differ between two computations.
+    shared_dir(elements.sparkSession)
+    by_score = by_score.checkpoint()
+    cuts = by_score.groupBy("model", "label").agg(F.percentile_approx(
+        "score", [i / SCORE_BUCKETS for i in range(1, SCORE_BUCKETS)], 10 * SCORE_BUCKETS).alias("_cuts")).checkpoint()
+    placed = by_score.join(F.broadcast(cuts), ["model", "label"])
+    bucket = F.coalesce(F.size(F.filter("_cuts", lambda c: c <= F.col("score"))), F.lit(0))
+    ranked = positions(placed, [F.col("score")], bucket, partition_by=["model", "label"], weight="n", name="neg_pos")
     contrib = ranked.withColumn("neg_below", F.col("neg_pos") - 1)
     per = contrib.groupBy("model", "label").agg(
         F.sum("p").alias("P"), F.sum("n").alias("N"),

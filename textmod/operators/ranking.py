@@ -60,20 +60,14 @@ def collapse_copies(df: DataFrame, count_col: str = "_copies") -> DataFrame:
 def restore_copies(df: DataFrame, count_col: str = "_copies") -> DataFrame:
     """Expand each row into ``count_col`` copies and drop the count.
 
-    Groups larger than one chunk are first split into chunk rows and spread
-    over tasks, so a key holding a large share of all rows is expanded in
-    parallel rather than by one task."""
+    A row is first cut into chunks of at most ``COPY_CHUNK`` copies, which are dealt
+    over tasks, so a row that stands for a large share of all rows is expanded in
+    parallel. ``df`` is read once."""
     n = F.col(count_col)
-    small = df.filter(n <= COPY_CHUNK)
-    small = small.withColumn("_i", F.explode(F.sequence(F.lit(1), n.cast("int")))).drop("_i")
-    big = df.filter(n > COPY_CHUNK)
-    chunks = F.sequence(F.lit(0), F.ceil(n / COPY_CHUNK).cast("int") - 1)
-    big = (big.withColumn("_chunk", F.explode(chunks))
-           .repartition("_chunk", *[c for c in df.columns if c != count_col][:1])
-           .withColumn("_len", F.least(F.lit(COPY_CHUNK), n - F.col("_chunk") * COPY_CHUNK).cast("int"))
-           .withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_len"))))
-           .drop("_chunk", "_len", "_i"))
-    return small.unionByName(big).drop(count_col)
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.ceil(n / COPY_CHUNK).cast("int") - 1)))
+    dealt = chunks.repartition(*[c for c in chunks.columns if c != count_col])
+    size = F.least(F.lit(COPY_CHUNK), n - F.col("_chunk") * COPY_CHUNK).cast("int")
+    return dealt.withColumn("_i", F.explode(F.sequence(F.lit(1), size))).drop("_i", "_chunk", count_col)
 
 
 def first_rows(
