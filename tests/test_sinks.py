@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from textmod.functions import lexicons as lx
 from textmod.functions.text import single_line
 from textmod.sources.files import read_metric_reports
-from textmod.sources.writers import upsert_current_scores, write_json_lines, write_text_lines
+from textmod.sources.writers import read_current_scores, upsert_current_scores, write_json_lines, write_text_lines
 
 T0 = dt.datetime(2024, 5, 1)
 
@@ -31,10 +31,23 @@ def test_upsert_idempotent_and_order_free(spark, tmp_path):
     upsert_current_scores(spark, b, p2)
     second = sorted(tuple(r) for r in upsert_current_scores(spark, a, p2).collect())
     assert first == second
-    rows = {r["comment_id"]: r for r in spark.read.parquet(p1).collect()}
+    rows = {r["comment_id"]: r for r in read_current_scores(spark, p1).collect()}
     assert rows["c1"]["toxic"] == 0.9 and rows["c3"]["failed"] is True and len(rows) == 3
 
 
+def test_upsert_adds_files_and_compacts(spark, tmp_path):
+    path = tmp_path / "scores"
+    batch = lambda day: score_batch(spark, [(c, "v1", T0 + dt.timedelta(days=day), *[day / 10] * 6, None, None) for c in ("a", f"b{day}")])
+    seen = set()
+    for day in range(5):
+        rows = {r["comment_id"]: r["toxic"] for r in upsert_current_scores(spark, batch(day), str(path), max_deltas=3).collect()}
+        assert rows == {"a": day / 10, **{f"b{d}": d / 10 for d in range(day + 1)}}
+        files = {f for f in path.rglob("*.parquet")}
+        assert seen < files  # earlier files are never rewritten
+        seen = files
+    assert (path / "generation=1" / "delta=compacted").exists()
+
+
 def test_exports_round_trip(spark, tmp_path):
     # Made-up texts with line breaks, quotes and Turkish letters.
     texts = ["satır\nbir", 'he said "hi"\r\nthen left', "  spaced  ", "İstanbul ş ğ"]

@@ -5,15 +5,16 @@ distributed and retried task by task. Nothing is gathered on the driver."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from textmod.operators.scores import current_scores
 
-# Hash buckets of the keyed score table; a merge rewrites only the buckets its batch touches.
-SCORE_TABLE_BUCKETS = 64
-WRITERS_PER_BUCKET = 16
+# Batches merged into a score table before it is compacted.
+MAX_DELTAS = 32
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -53,29 +54,33 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def upsert_current_scores(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+def _generation(stored: DataFrame) -> tuple[int, int]:
+    """The newest generation of a score table and the number of its deltas."""
+    row = stored.groupBy("generation").agg(F.count_distinct("delta").alias("n")).orderBy(F.desc("generation")).first()
+    return (row["generation"], row["n"]) if row else (0, 0)
+
+
+def read_current_scores(spark: SparkSession, path: str) -> DataFrame:
+    """The score table at ``path``: the current row of each comment and model."""
+    stored = spark.read.parquet(path)
+    return current_scores(stored.where(F.col("generation") == _generation(stored)[0]))
+
+
+def upsert_current_scores(spark: SparkSession, batch: DataFrame, path: str, max_deltas: int = MAX_DELTAS) -> DataFrame:
     """Merge a batch of score rows into the keyed current-scores table at ``path``.
 
     New keys are inserted and older rows replaced by the newest one; merging
-    the same batch again changes nothing. The table is partitioned by a hash
-    bucket of comment_id and written with dynamic partition overwrite, so only
-    the buckets present in the batch are rewritten. The merged rows are
-    checkpointed before the overwrite, because they are computed from the
-    table being replaced."""
-    bucket = F.pmod(F.xxhash64("comment_id"), F.lit(SCORE_TABLE_BUCKETS)).cast("int")
-    incoming = batch.select("comment_id", "model", "scored_at", "toxic", "severe_toxic", "obscene", "threat",
-                            "insult", "identity_hate", "irony_score", "error").withColumn("bucket", bucket)
-    existing = _read_if_exists(spark, path)
-    if existing is not None:
-        touched = incoming.select("bucket").distinct()
-        old = existing.join(F.broadcast(touched), "bucket", "left_semi").drop("failed")
-        incoming = incoming.unionByName(old)
-    merged = current_scores(incoming.drop("bucket")).withColumn("bucket", bucket).checkpoint(eager=True)
-    # Each bucket is spread over a few write tasks, so no single task writes a whole bucket.
-    sub = F.pmod(F.xxhash64("comment_id", "model"), F.lit(WRITERS_PER_BUCKET))
-    (merged.repartition("bucket", sub).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-    return spark.read.parquet(path).drop("bucket")
+    the same batch again changes nothing. A batch is appended as a delta, so a
+    small batch writes little however large the table is, and readers resolve the
+    current rows. After ``max_deltas`` deltas the table is compacted into a new
+    generation; the older one stays for its readers and can be deleted later.
+    Only one job at a time may merge into a table."""
+    stored = _read_if_exists(spark, path)
+    generation, deltas = _generation(stored) if stored is not None else (0, 0)
+    current_scores(batch).drop("failed").write.parquet(f"{path}/generation={generation}/delta=d{uuid.uuid4().hex}")
+    if deltas + 1 >= max_deltas:
+        read_current_scores(spark, path).drop("failed").write.parquet(f"{path}/generation={generation + 1}/delta=compacted")
+    return read_current_scores(spark, path)
 
 
 # Rows per output file when writing one folder per key.
