@@ -10,7 +10,7 @@ from textmod.operators.linear import LinearBundle
 from textmod.operators.moderation import moderation_report
 from textmod.sources import uploads as U
 from textmod.streaming.trend import current_trend, level_counts_by_day, start_trend
-from textmod.streaming.uploads import current_report, start_upload_scoring
+from textmod.streaming.uploads import current_report, process_batch, start_upload_scoring
 
 T0 = dt.datetime(2024, 3, 1, 10, 0, 0)
 
@@ -69,3 +69,20 @@ def test_upload_stream_equals_batch(spark, tmp_path, tiny_bundle):
     comments, _ = U.upload_comments(lines)
     want = sorted(tuple(r) for r in moderation_report(comments, tiny_bundle).collect())
     assert got == want and len(got) == 10
+
+
+def test_a_late_line_is_scored_alone_unless_it_changes_the_layout(spark, tmp_path, tiny_bundle):
+    # Made-up lines of one CSV upload in four batches: new ones, a plain late one, one that
+    # reveals an earlier text column, and the true header.
+    batches = [[(2, "id,code,text"), (3, "1,7,you idiot"), (4, "2,8,nice")], [(5, "3,9,nice idiot")], [(6, "4,x,idiot")], [(1, "a;b")]]
+    schema = "upload_id long, file_name string, line_no long, line string, uploaded_at timestamp, received_at timestamp"
+    out, sizes, seen = str(tmp_path / "out"), [], []
+    for i, batch in enumerate(batches):
+        rows = [(1, "a.csv", n, line, T0, T0) for n, line in batch]
+        process_batch(spark, spark.createDataFrame(rows, schema), i, tiny_bundle, out)
+        sizes.append(spark.read.parquet(f"{out}/csv/batch_id={i}").count())
+        seen += rows
+        comments, _ = U.upload_comments(spark.createDataFrame(seen, schema))
+        want = sorted(tuple(r) for r in moderation_report(comments, tiny_bundle).collect())
+        assert sorted(tuple(r) for r in current_report(spark, out).collect()) == want
+    assert sizes == [2, 1, 4, 5]
