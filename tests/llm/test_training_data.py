@@ -166,5 +166,14 @@ def test_context_tree_gives_probabilities(spark, odd):
     assert got[61]["score"] / 8 < got[50]["score"] / len(" ".join(words(50, 50))) and got[61]["n_known"] == 1
     blind = lm_score.score_texts(odd, F.lit(False)).where("doc_id = 5").first()
     assert blind["score"] == pytest.approx(-np.log10(256) * (len("É one".encode()) + 1), rel=1e-4)
-    level = [(np.zeros(1, np.int64), np.bincount([97] * 9 + [98], minlength=256)[None])]
-    assert np.sum(10.0 ** context_tree.ContextTree.fit(level).log10[0]) == pytest.approx(1, abs=1e-4)
+    patterns, times = np.arange(256), np.bincount([97] * 9 + [98], minlength=256)
+    _, top = context_tree.weigh(context_tree.decisions(patterns, times)[0], context_tree.DEPTH, context_tree.TOP + 1)
+    assert np.sum(10.0 ** context_tree.pattern_log10(patterns, times, context_tree.fit_top(top))) == pytest.approx(1, abs=1e-4)
+
+
+def test_rare_contexts_count_in_large_corpora(spark, monkeypatch):
+    monkeypatch.setattr(lm_score, "PATTERN_SHARE", 1 / 1000)
+    monkeypatch.setattr(lm_score, "GROUP_PATTERNS", 500)
+    rows = [(i, " ".join(words(200, i))) for i in range(200)] + [(i, "qzjxkv") for i in range(200, 204)] + [(300, "qzjxkv"), (301, "qzjxvk")]
+    got = {r["doc_id"]: r["score"] for r in lm_score.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 300).collect()}
+    assert got[300] == pytest.approx(got[200]) and got[300] > -7 and got[301] < got[300] - 2

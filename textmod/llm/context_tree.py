@@ -2,8 +2,12 @@
 
 Each byte is eight binary decisions. For every decision, each context of preceding bytes
 has a Krichevsky-Trofimov estimate, and the weighting mixes the estimates of all depths by
-how well they explain the training texts. After training the mixtures are constant, so
-they are folded into one table of byte probabilities for each context."""
+how well they explain the training texts. After training the mixtures are constant.
+
+A pattern is a byte after its ``DEPTH`` preceding bytes, as an integer with the last byte lowest.
+A node is a decision in a context: the context, with the nearest byte lowest, and below it
+eight bits for the decision. The part of the tree below contexts of ``TOP`` bytes is weighted
+in separate pieces, so no process holds all of it."""
 
 from __future__ import annotations
 
@@ -13,9 +17,9 @@ import numpy as np
 
 # Bytes of context.
 DEPTH = 5
-# Contexts that make up less of the training bytes share the estimate of the shorter
-# context around them. At most 40,000 contexts of each length can pass this.
-MIN_SHARE = 1 / 40_000
+# Contexts up to this length are weighted in one place: 65,536 of the longest at most.
+TOP = 2
+SMALL = 1 << 16
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -25,95 +29,88 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
-def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each of a byte's 255 binary decisions came out 0 and 1, from the highest
-    bit down, given how often each byte value occurred (last axis)."""
-    halves = [counts.reshape(len(counts), 1 << level, 2, 128 >> level).sum(axis=3) for level in range(8)]
-    return tuple(np.concatenate([h[:, :, bit] for h in halves], axis=1).astype(np.float64) for bit in (0, 1))
+HALVES, WHOLES = log_gamma(np.arange(SMALL) + 0.5), log_gamma(np.arange(SMALL) + 1.0)
 
 
 def evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives to the sequence."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
-
-
-def byte_log10(one: np.ndarray) -> np.ndarray:
-    """log10 probability of the 256 byte values from the probabilities of a 1 at each decision."""
-    total = np.zeros((len(one), 1))
-    for level in range(8):
-        p = one[:, (1 << level) - 1:(2 << level) - 1]
-        total = (total[:, :, None] + np.log10(np.stack([1 - p, p], axis=2))).reshape(len(one), 2 << level)
-    return total.astype(np.float32)
+    total = zeros + ones
+    big = total >= SMALL
+    found = HALVES[np.where(big, 0, zeros)] + HALVES[np.where(big, 0, ones)] - WHOLES[np.where(big, 0, total)]
+    found[big] = log_gamma(zeros[big] + 0.5) + log_gamma(ones[big] + 0.5) - log_gamma(total[big] + 1.0)
+    return found - np.log(np.pi)
 
 
 @dataclass
-class ContextTree:
-    """``step[node, byte]`` leads from a context to the one with a further byte before it,
-    and ``log10[node, byte]`` is the log probability of the next byte there."""
-
-    step: np.ndarray
-    log10: np.ndarray
-
-    @classmethod
-    def fit(cls, levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-        """Weight the contexts of each length from 0 up: (contexts, counts of the next byte).
-
-        A context is an integer with the nearest byte lowest. Each must come with all of its
-        shorter ends. Where a longer context is missing, a rest node stands for it."""
-        first = np.cumsum([0] + [len(c) for c, _ in levels])
-        size = int(first[-1])
-        step = np.arange(2 * size, dtype=np.int32)[:, None].repeat(256, axis=1)
-        step[:size] += size  # to the rest node, unless a longer context is known
-        parents, below = [], [np.zeros((len(c), 256), np.int64) for c, _ in levels]
-        for depth, (contexts, counts) in enumerate(levels[1:], 1):
-            order = np.argsort(levels[depth - 1][0])
-            parent = order[np.searchsorted(levels[depth - 1][0], contexts & (1 << 8 * (depth - 1)) - 1, sorter=order)]
-            step[first[depth - 1] + parent, contexts >> 8 * (depth - 1)] = first[depth] + np.arange(len(contexts))
-            np.add.at(below[depth - 1], parent, counts)
-            parents.append(parent)
-        log10 = np.zeros((2 * size, 256), np.float32)
-        stops, ones, inner = [], [], None
-        for depth in range(len(levels) - 1, -1, -1):  # from the longest contexts up
-            zero, one = decisions(levels[depth][1])
-            own = evidence(zero, one)
-            if depth == len(levels) - 1:
-                weighted, stop = own, np.ones_like(own)
-            else:
-                split = evidence(*decisions(levels[depth][1] - below[depth]))
-                np.add.at(split, parents[depth], inner)
-                weighted = np.logaddexp(own, split) - np.log(2)
-                stop = np.exp(own - np.log(2) - weighted)
-            inner = weighted
-            stops.insert(0, stop)
-            ones.insert(0, (one + 0.5) / (zero + one + 1))
-        for depth, (_, counts) in enumerate(levels):
-            to, p = first[depth] + np.arange(len(counts)), ones[depth]
-            if depth < len(levels) - 1:  # a path ends here only in the rest node
-                zero, one = decisions(counts - below[depth])
-                to, p = to + size, stops[depth] * p + (1 - stops[depth]) * (one + 0.5) / (zero + one + 1)
-            at, up = np.arange(len(counts)), depth
-            while up:
-                at, up = parents[up - 1][at], up - 1
-                p = stops[up][at] * ones[up][at] + (1 - stops[up][at]) * p
-            log10[to] = byte_log10(p)
-        return cls(step, log10)
-
-
-def byte_stream(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(all texts as one array, where each starts, where each ends). Zero bytes before a text are
-    its first contexts, and the one after it is its end."""
-    pad = bytes(depth)
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    starts = depth + np.cumsum(sizes + depth) - sizes - depth
-    return np.frombuffer(pad + pad.join(texts) + pad, np.uint8), starts, starts + sizes
-
-
-def text_log10(tree: ContextTree, texts: list[bytes], depth: int) -> np.ndarray:
-    """log10 probability of each text and its end."""
-    stream, starts, ends = byte_stream(texts, depth)
-    node = np.zeros(len(stream) - depth, np.int32)
-    for back in range(1, depth + 1):
-        node = tree.step[node, stream[depth - back:len(stream) - back]]
-    each = tree.log10[node, stream[depth:]].astype(np.float64)
-    total = np.concatenate([[0], np.cumsum(each)])
-    return total[ends - depth + 1] - total[starts - depth]
+class Nodes:
+    """Nodes of one depth: how often each decision came out 0 and 1, and the summed log
+    probabilities of the contexts one byte longer (None at the longest)."""
+
+    node: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    longer: np.ndarray | None
+
+
+def decisions(patterns: np.ndarray, times: np.ndarray) -> tuple[Nodes, np.ndarray, np.ndarray]:
+    """(nodes of the longest contexts, the eight nodes of each pattern, how they come out)."""
+    byte, level = patterns[:, None] & 255, np.arange(8)
+    bits = byte >> (7 - level) & 1
+    node, at = np.unique(patterns[:, None] >> 8 << 8 | (1 << level) - 1 + (byte >> (8 - level)), return_inverse=True)
+    at = at.reshape(-1, 8)
+    zeros, ones = (np.bincount(at.ravel(), (times[:, None] * (bits == bit)).ravel(), len(node)).astype(np.int64) for bit in (0, 1))
+    return Nodes(node, zeros, ones, None), at, bits
+
+
+def weigh(nodes: Nodes, depth: int, last: int) -> tuple[list[tuple[np.ndarray, ...]], Nodes]:
+    """Weight the contexts from ``depth`` bytes down to ``last``: for each depth (which shorter node
+    each belongs to, weight of its own estimate, that estimate), and the nodes above them."""
+    levels = []
+    for size in range(depth, last - 1, -1):
+        own = evidence(nodes.zeros, nodes.ones)
+        weighted = own if nodes.longer is None else np.logaddexp(own, nodes.longer) - np.log(2)
+        stop = np.ones_like(own) if nodes.longer is None else np.exp(own - np.log(2) - weighted)
+        node, up = np.unique(nodes.node & (1 << 8 * size) - 1, return_inverse=True)
+        levels.append((up, stop, (nodes.ones + 0.5) / (nodes.zeros + nodes.ones + 1)))
+        zeros, ones = (np.bincount(up, x, len(node)).astype(np.int64) for x in (nodes.zeros, nodes.ones))
+        nodes = Nodes(node, zeros, ones, np.bincount(up, weighted, len(node)))
+    return levels, nodes
+
+
+def mix(levels: list[tuple[np.ndarray, ...]], one: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Carry the mixture from the nodes above ``levels`` to the longest contexts in them:
+    (probability of a 1 so far, weight left for longer contexts)."""
+    for up, stop, own in reversed(levels):
+        one, left = one[up] + left[up] * stop * own, left[up] * (1 - stop)
+    return one, left
+
+
+def fit_top(nodes: Nodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(nodes, probability of a 1 so far, weight left) of the contexts of ``TOP`` bytes."""
+    order = np.argsort(nodes.node)
+    nodes = Nodes(*(x[order] for x in (nodes.node, nodes.zeros, nodes.ones, nodes.longer)))
+    levels, _ = weigh(nodes, TOP, 0)
+    return nodes.node, *mix(levels, np.zeros(1), np.ones(1))
+
+
+def pattern_log10(patterns: np.ndarray, times: np.ndarray, top: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """log10 probability of the last byte of each pattern. ``patterns`` must hold all patterns that
+    end in the same ``TOP`` + 1 bytes of context; ones that training lacks have ``times`` 0."""
+    nodes, at, bits = decisions(patterns, times)
+    levels, above = weigh(nodes, DEPTH, TOP + 1)
+    known = np.searchsorted(top[0], above.node)
+    one, _ = mix(levels, top[1][known], top[2][known])
+    return np.log10(np.where(bits == 1, one[at], 1 - one[at])).sum(axis=1)
+
+
+def byte_patterns(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(the patterns of all bytes and of each text's end, how many each text has). Zero bytes before a
+    text are its first contexts, and the one after it is its end."""
+    pad = bytes(DEPTH)
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    stream = np.frombuffer(pad + pad.join(texts) + pad, np.uint8)
+    keys = np.zeros(len(stream) - DEPTH, np.int64)
+    for back in range(DEPTH, -1, -1):
+        keys = keys << 8 | stream[DEPTH - back:len(stream) - back]
+    first = np.cumsum(sizes + DEPTH - 1) - (sizes + DEPTH - 1)
+    return keys[np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
