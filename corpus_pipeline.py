@@ -16,14 +16,14 @@ from textmod.llm.queries import tokenizer_file
 from textmod.session import output_dir
 from textmod.sources.tables import read_table
 
-# Texts whose words speak less clearly for any one language are rejected.
-MIN_LANGUAGE_SCORE = 0.5
+# Texts whose words are less clearly of one language each are rejected. A text may mix languages.
+MIN_CERTAINTY = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop texts without words and texts in no clear language."""
-    found = language.identify_languages(docs, F.lit(True))
-    return drop_documents(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE)))
+    """Drop texts without words and texts whose words are in no clear language."""
+    found = language.identify_languages(docs, F.lit(True), certainty=True)
+    return drop_documents(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("certainty") < MIN_CERTAINTY)))
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from textmod.llm import (byte_bpe, context_tree, decontaminate, exact_dedup, language, line_dedup, lm_score, near_dedup,
                          token_count, token_store, url_filter)
 from textmod.llm.components import connected_components
@@ -159,6 +160,16 @@ def test_languages_of_mixed_and_odd_texts(spark, odd):
     assert len(untaught) == len(TEXTS) + 2 and {r["lang_pred"] for r in untaught} == {"und"}
 
 
+def test_clear_texts_in_three_languages_stay(spark):
+    draw = random.Random(6)
+    speak = lambda tail, n: " ".join("".join(draw.choices("abdegklmnorst", k=4)) + tail for _ in range(n))
+    rows = [(i, speak(("zan", "quo", "fip")[i % 3], 60), ("aa", "bb", "cc")[i % 3]) for i in range(120)]
+    mixed = " ".join([speak("zan", 40), speak("quo", 30), speak("fip", 30)])
+    docs = spark.createDataFrame(rows + [(200, mixed, None), (201, "12 34!", None)], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {*range(120), 200}
+
+
 def test_context_tree_gives_probabilities(spark, odd):
     docs = spark.createDataFrame([(i, " ".join(words(50, i))) for i in range(60)] + [(60, None), (61, "zzz qqq")], "doc_id long, text string")
     got = {r["doc_id"]: r for r in lm_score.score_texts(docs, F.col("doc_id") < 40).collect()}

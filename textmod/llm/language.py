@@ -82,7 +82,7 @@ class WordLabeller:
         return found[np.arange(PASSAGE_WORDS) < lengths[:, None]] if len(which) else found[:, 0], starts
 
 
-def identify_languages(docs: DataFrame, training: Column, rows: int = TRAINING_ROWS, words: bool = False) -> DataFrame:
+def identify_languages(docs: DataFrame, training: Column, rows: int = TRAINING_ROWS, words: bool = False, certainty: bool = False) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text, lang): doc_id, lang_pred and score.
 
     A conditional random field learns from up to about ``rows`` random texts of each language among
@@ -90,7 +90,8 @@ def identify_languages(docs: DataFrame, training: Column, rows: int = TRAINING_R
     letters, a probability of each language. lang_pred is the language with the largest mean over
     the whole text and score that mean. Texts without a letter, null ones too, and all texts
     when there is nothing to learn from, are ``und`` with score 0. ``words`` adds word_langs, the
-    most likely language of each word in order. Other columns of ``docs`` are ignored."""
+    most likely language of each word in order. ``certainty`` adds a column of that name: the mean over
+    the words of each one's largest probability, which is high for clear texts in several languages too. Other columns of ``docs`` are ignored."""
     model = fit_model(docs.where(training), rows)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -109,8 +110,11 @@ def identify_languages(docs: DataFrame, training: Column, rows: int = TRAINING_R
             columns = [batch["doc_id"], pa.array(languages[best], pa.string()), pa.array(np.clip(share.max(axis=1), 0, 1))]
             if words:
                 columns.append(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(languages[found.argmax(axis=1)], pa.string())))
+            if certainty:
+                clear = np.concatenate([[0], np.cumsum(found.max(axis=1), dtype=np.float64)])
+                columns.append(pa.array((clear[starts[1:]] - clear[starts[:-1]]) / np.maximum(np.diff(starts), 1)))
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["doc_id", "lang_pred", "score", *["word_langs"] * words]
+    names = ["doc_id", "lang_pred", "score", *["word_langs"] * words, *["certainty"] * certainty]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double" + ", word_langs array<string>" * words)
+    return docs.select("doc_id", "text").mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double" + ", word_langs array<string>" * words + ", certainty double" * certainty)
