@@ -137,6 +137,13 @@ def test_boilerplate_goes_and_copies_stay(spark, odd):
     assert line_dedup.remove_shared_lines(odd).columns == [*odd.columns, "n_removed"]
 
 
+def test_boilerplate_leaves_short_pages_too(spark):
+    notice = "All rights reserved by the owners of this page and its parts"
+    rows = [(i, f"own {i}\n{notice}", f"s{i}") for i in range(12)]
+    got = line_dedup.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {(r["doc_id"], r["text"], r["n_removed"]) for r in got} == {(i, f"own {i}", 1) for i in range(12)}
+
+
 def test_blocks_reach_aliases_unless_allowed(spark):
     rules = spark.createDataFrame([("bad.net", "/", "block"), ("bad.net", "/ok/", "allow")], "host string, path string, action string")
     urls = ["http://a.org/x", "http://www.BAD.net/y?q", "http://b.org/", "http://bad.net/ok/1", "http://notbad.net/", None, "no scheme"]

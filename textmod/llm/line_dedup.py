@@ -13,9 +13,6 @@ from textmod.operators.joins import fits_broadcast
 
 # Sites on which a line must stand to be boilerplate.
 MIN_SITES = 10
-# Boilerplate is a minor part of a page. A text that would lose a larger share than this
-# is a copy of another, which is for document deduplication to judge.
-MAX_SHARE = 0.5
 # Base-2 logarithm of the sketch's buckets: a standard error of 3.3 per cent.
 SKETCH_SIZE = 10
 # Estimates within this share of the threshold are counted exactly.
@@ -31,13 +28,19 @@ def line_rows(docs: DataFrame, site: str) -> DataFrame:
     return rows.where(line != "").select("doc_id", "text_id", "site", "at", F.xxhash64(line).alias(LINE[0]), F.hash(line).alias(LINE[1]))
 
 
+def sites_once(lines: DataFrame) -> DataFrame:
+    """The sites of each line. Equal texts count as one site, so that copies of a text do not
+    make its lines boilerplate. A hash picks it, so that no site stands for most texts."""
+    return lines.where("site is not null").groupBy(*LINE, "text_id").agg(F.min_by("site", F.xxhash64("site", "text_id")).alias("site"))
+
+
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """The line hashes that stand on at least ``min_sites`` distinct sites."""
+    """The line hashes that stand on at least ``min_sites`` distinct sites in different texts."""
     sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_SIZE)))
-    spread = checkpoint(lines.where("site is not null").groupBy(*LINE).agg(sites.alias("sites")).where(F.col("sites") >= min_sites * (1 - NEAR)))
+    spread = checkpoint(sites_once(lines).groupBy(*LINE).agg(sites.alias("sites")).where(F.col("sites") >= min_sites * (1 - NEAR)))
     near = spread.where(F.col("sites") <= min_sites * (1 + NEAR)).select(*LINE)
     near = F.broadcast(near) if fits_broadcast(near) else near
-    exact = lines.join(near, LINE).select(*LINE, "site").distinct().groupBy(*LINE).agg(F.count("site").alias("sites"))
+    exact = sites_once(lines.join(near, LINE)).select(*LINE, "site").distinct().groupBy(*LINE).agg(F.count("site").alias("sites"))
     return spread.where(F.col("sites") > min_sites * (1 + NEAR)).unionByName(exact.where(F.col("sites") >= min_sites)).select(*LINE)
 
 
@@ -47,22 +50,20 @@ def without(text: Column, positions: Column) -> Column:
     return F.array_join(kept, "\n")
 
 
-def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, max_share: float = MAX_SHARE) -> DataFrame:
+def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the column text, and how many went as
     n_removed.
 
     A line is boilerplate when it stands on at least ``min_sites`` distinct values of
-    ``site``; a null site adds none. Texts that would lose more than ``max_share`` of their
-    characters stay as they are. Blank lines stay, null and empty texts too. All other columns pass
-    through; a column n_removed that ``docs`` has already is replaced."""
+    ``site``; a null site adds none, and equal texts count as one site. It goes whatever its share
+    of a text. Blank lines stay, null and empty texts too. All other columns pass through; a column n_removed that ``docs`` has already is replaced."""
     lines = line_rows(docs, site)
     shared = checkpoint(shared_lines(lines, min_sites))
     shared = F.broadcast(shared) if fits_broadcast(shared) else shared
     found = checkpoint(lines.join(shared, LINE).groupBy(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text")).agg(F.collect_set("at").alias("_at")))
     found = F.broadcast(found) if fits_broadcast(found) else found
     joined = docs.drop("n_removed").join(found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text")), "left")
-    shorter = joined.withColumn("_short", F.when(F.col("_at").isNotNull(), without(F.col("text"), F.col("_at"))))
-    taken = F.length("_short") >= (1 - max_share) * F.length("text")
-    return shorter.withColumns({
-        "text": F.when(taken, F.col("_short")).otherwise(F.col("text")),
-        "n_removed": F.when(taken, F.size("_at")).otherwise(0)}).drop("_doc", "_text", "_at", "_short")
+    found_any = F.col("_at").isNotNull()
+    return joined.withColumns({
+        "text": F.when(found_any, without(F.col("text"), F.col("_at"))).otherwise(F.col("text")),
+        "n_removed": F.when(found_any, F.size("_at")).otherwise(0)}).drop("_doc", "_text", "_at")
