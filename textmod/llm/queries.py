@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmod.llm import byte_bpe, decontaminate, exact_dedup, language, line_dedup, lm_score, near_dedup, token_count, token_store
+from textmod.llm import (byte_bpe, decontaminate, exact_dedup, fill_middle, filter_audit, language, line_dedup, lm_score,
+                         near_dedup, secret_scan, token_count, token_store)
+from textmod.llm.common import checkpoint
 from textmod.session import output_dir
 from textmod.sources.tables import read_table
 
@@ -84,3 +86,32 @@ def languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents")
     found = language.identify_languages(docs, fold(4) != 2)
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each of five quality filters removes in every order, for each source, and how many
+    good and toxic documents go with it."""
+    marked = lambda column: F.coalesce(F.max(F.col(column) == 1), F.lit(False))
+    labels = read_table(spark, tables, "labels").groupBy("doc_id").agg(marked("quality").alias("good"), marked("toxic").alias("toxic"))
+    failed = filter_audit.failed_filters(read_table(spark, tables, "documents"))
+    rows = failed.join(labels, "doc_id", "left").fillna(False, ["good", "toxic"])
+    return filter_audit.audit_filters(checkpoint(rows), "ABCDE", ["good", "toxic"])
+
+
+def secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Where secrets stand in each document: counts by kind, a digest of what the patterns
+    match, and all spans as kind:start:end."""
+    found = secret_scan.find_secrets(read_table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    by_pattern = F.filter("spans", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select("doc_id", *[number(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS],
+                        F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def middle_last(spark: SparkSession, tables: str) -> DataFrame:
+    """Rearrange each document for fill-in-the-middle training and rebuild it, with digests of both."""
+    cut = fill_middle.fill_in_middle(read_table(spark, tables, "documents"))
+    text = fill_middle.restored(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"))
