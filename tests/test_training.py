@@ -80,7 +80,7 @@ def test_remap_falls_back_to_position(spark):
 
 
 @pytest.mark.parametrize("fit", [
-    lambda ts: T.fit_forest(ts, trees=5, max_depth=4), lambda ts: T.fit_boosted(ts, rounds=3), T.fit_calibrated_svm, lambda ts: T.fit_logistic(ts)[0]])
+    lambda ts: T.fit_forest(ts, count=20, max_depth=4), lambda ts: T.fit_boosted(ts, rounds=20), T.fit_calibrated_svm, lambda ts: T.fit_logistic(ts)[0]])
 def test_every_family_scores_alike_after_a_reload(spark, corpus, tmp_path, fit):
     docs = corpus.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(4)))).withColumn("comment_id", F.concat("comment_id", F.col("copy").cast("string"))).drop("copy")
     model = fit(T.training_set(docs))
