@@ -9,21 +9,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
-# Broadcast bounds of a lookup table: rows and bytes of its string columns.
+# Broadcast bounds of a lookup table: rows and bytes of its strings and arrays.
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 # Salts of the large side when the lookup table is too large to broadcast.
 SALT_BUCKETS = 64
 
 
+def held_bytes(value: Column, kind: DataType) -> Column:
+    """Bytes that a string or an array takes; other values count as none, since the bound of rows covers them."""
+    if isinstance(kind, StringType):
+        size = F.octet_length(value).cast("long")
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, (StringType, ArrayType)):
+        size = F.aggregate(value, F.lit(0).cast("long"), lambda total, v: total + 8 + held_bytes(v, kind.elementType))
+    elif isinstance(kind, ArrayType):
+        size = 8 * F.size(value).cast("long")
+    else:
+        size = F.lit(0).cast("long")
+    return F.coalesce(F.greatest(size, F.lit(0)), F.lit(0).cast("long"))
+
+
 def measure(df: DataFrame) -> tuple[int, int]:
-    """(rows, bytes of string columns) of ``df`` in one aggregate."""
-    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    size = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in strings), F.lit(0))
+    """(rows, bytes of strings and arrays) of ``df`` in one aggregate."""
+    size = sum((held_bytes(F.col(f.name), f.dataType) for f in df.schema.fields), F.lit(0))
     row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
     return int(row["n"]), int(row["b"] or 0)
 
