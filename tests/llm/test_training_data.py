@@ -144,6 +144,31 @@ def test_boilerplate_leaves_short_pages_too(spark):
     assert {(r["doc_id"], r["text"], r["n_removed"]) for r in got} == {(i, f"own {i}", 1) for i in range(12)}
 
 
+def near_copies_on_sites(n):
+    """An article of 20 lines with one line changed in each copy, a notice under all of them, and other pages with it."""
+    article = [" ".join(words(12, 100 + i)) for i in range(20)]
+    edit = lambda i: "\n".join([*article[:i % 20], f"changed {i} " + " ".join(words(8, 500 + i)), *article[i % 20 + 1:]])
+    other = lambda i: "\n".join(" ".join(words(12, 1000 * i + j)) for j in range(10))
+    notice = "All rights reserved by the owners"
+    return [(i, f"{edit(i)}\n{notice}", f"s{i}") for i in range(n)] + [(1000 + i, f"{other(i + 1)}\n{notice}", f"s{i}") for i in range(12)], notice
+
+
+@pytest.mark.parametrize("n", [12, 150])
+def test_near_copies_of_an_article_keep_their_lines(spark, n):
+    rows, notice = near_copies_on_sites(n)
+    got = line_dedup.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {i: text.removesuffix("\n" + notice) for i, text, _ in rows}
+
+
+def test_pipeline_keeps_one_of_an_article_on_many_sites(spark):
+    rows, notice = near_copies_on_sites(12)
+    docs = spark.createDataFrame([(i, text, "en", site, len(text)) for i, text, site in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    lines = corpus_pipeline.own_lines(spark, docs, "")
+    kept = {r["doc_id"]: r for r in corpus_pipeline.one_of_each(spark, lines, "").collect()}
+    assert lines.columns == docs.columns and set(kept) == {0, *range(1000, 1012)}
+    assert kept[0]["text"] == rows[0][1].removesuffix("\n" + notice) and kept[0]["n_chars"] == len(kept[0]["text"])
+
+
 def test_blocks_reach_aliases_unless_allowed(spark):
     rules = spark.createDataFrame([("bad.net", "/", "block"), ("bad.net", "/ok/", "allow")], "host string, path string, action string")
     urls = ["http://a.org/x", "http://www.BAD.net/y?q", "http://b.org/", "http://bad.net/ok/1", "http://notbad.net/", None, "no scheme"]
