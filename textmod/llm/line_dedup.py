@@ -58,12 +58,18 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return spread.where(F.col("sites") > min_sites * (1 + NEAR)).unionByName(exact.where(F.col("sites") >= min_sites)).select(*LINE)
 
 
+def shingle_hashes(words: Column) -> Column:
+    """A hash of each run of five ``words``; fewer words are one run."""
+    runs = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0)))
+    return F.transform(runs, lambda i: F.xxhash64(*[F.get(words, i + at) for at in range(SHINGLE_WORDS)]))
+
+
 def shingle_sketch(text: Column) -> Column:
     """The smallest hashes of a text's shingles, in order."""
-    words = words_of(text)
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS)))
-    return F.slice(F.array_sort(F.array_distinct(hashes)), 1, LOWEST)
+    # Spark evaluates what a lambda refers to again for each element. As the one element of an
+    # array the words are split once.
+    hashes = F.transform(F.array(words_of(text)), shingle_hashes)[0]
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, LOWEST)
 
 
 def sketch_keys(sketch: Column) -> Column:
@@ -83,7 +89,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     pairs = join_groups(keys.withColumnRenamed("text_id", "a"), shared, "key", "n", keys.count()).where("a <> b").select("a", "b").distinct()
     side = lambda x: sketches.select(F.col("text_id").alias(x), F.col("sketch").alias(f"sketch_{x}"))
     both = lookup_join(checkpoint(pairs.join(side("a"), "a")), side("b").join(pairs.select("b").distinct(), "b"), ["b"])
-    lowest = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, LOWEST)
+    lowest = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, LOWEST)
     common = F.size(F.array_intersect(lowest, F.array_intersect("sketch_a", "sketch_b")))
     links = both.where(100 * common >= NEAR_COPY_PERCENT * F.size(lowest)).select("a", "b")
     return connected_components(links).select(F.col("node").alias("text_id"), F.col("component").alias("group"))
