@@ -83,7 +83,11 @@ def join_leaderboards(runs: DataFrame, a: str = "v1", b: str = "v2") -> DataFram
     return j.select(F.col("name").alias("model"), "f1_a", "f1_b", (F.col("f1_b") - F.col("f1_a")).alias("delta"))
 
 
-def metric_regression(runs: DataFrame, run_a: int, run_b: int, target: float = 0.70) -> DataFrame:
+# Macro F1 that a new run should reach.
+TARGET_F1 = 0.72
+
+
+def metric_regression(runs: DataFrame, run_a: int, run_b: int, target: float = TARGET_F1) -> DataFrame:
     """Per-label F1 change from run a to run b, plus a macro row with the target check."""
     def labels_of(rid: int, suffix: str) -> DataFrame:
         r = runs.filter(F.col("run_id") == rid)

@@ -69,7 +69,7 @@ SELECT coalesce(a.name, b.name) AS model, f1_a, f1_b, f1_b - f1_a AS delta FROM
 
 
 def metric_regression(spark: SparkSession, base: str, version_a: str = "v5", version_b: str = "v5_2",
-                      target: float = 0.70, run_a: int | None = None, run_b: int | None = None) -> DataFrame:
+                      target: float = R.TARGET_F1, run_a: int | None = None, run_b: int | None = None) -> DataFrame:
     """Per-label F1 change from run a to run b; by default these are the winning test runs of
     two versions."""
     r = runs(spark, base)
@@ -91,7 +91,7 @@ SELECT label, f1_a, f1_b, delta, CASE WHEN delta > 0.01 THEN 'up' WHEN delta < -
   CAST(NULL AS BOOLEAN) AS met FROM per
 UNION ALL
 SELECT label, f1_a, f1_b, f1_b - f1_a, CASE WHEN f1_b - f1_a > 0.01 THEN 'up' WHEN f1_b - f1_a < -0.01 THEN 'down'
-  WHEN f1_b - f1_a IS NOT NULL THEN 'flat' END, f1_b >= 0.70 FROM m"""
+  WHEN f1_b - f1_a IS NOT NULL THEN 'flat' END, f1_b >= {R.TARGET_F1} FROM m"""
 
 
 def select_best_epoch(spark: SparkSession, base: str) -> DataFrame:

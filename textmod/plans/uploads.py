@@ -23,7 +23,7 @@ _WS = "[\\s\\p{Z}\\x0B\\x1C-\\x1F\\x85]"
 _TRIM = f"regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g')"
 
 READ_COMMENT_LINES_SQL = f"""SELECT upload_id, line_no, {_TRIM} AS text FROM upload_lines
-WHERE lower(file_name) LIKE '%.txt' AND {_TRIM} <> ''"""
+WHERE file_name LIKE '%.txt' AND {_TRIM} <> ''"""
 
 
 def read_comment_csv(spark: SparkSession, base: str, name: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def _fields_sql(line: str, d: str) -> str:
 
 
 CSV_CTE = f"""
-csv AS (SELECT * FROM upload_lines WHERE lower(file_name) LIKE '%.csv'),
+csv AS (SELECT * FROM upload_lines WHERE file_name LIKE '%.csv'),
 hd AS (SELECT upload_id, arg_min(line, line_no) AS header, min(line_no) AS header_no, any_value(file_name) AS file_name
   FROM csv GROUP BY upload_id),
 hdd AS (SELECT *, CASE WHEN contains(header, ';') THEN ';' WHEN contains(header, ',') THEN ','

@@ -9,9 +9,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from textmod.operators.scores import current_scores
+from textmod.sources.files import read_if_exists
 
 # Batches merged into a score table before it is compacted.
 MAX_DELTAS = 32
@@ -33,6 +33,13 @@ def write_semicolon_csv(df: DataFrame, path: str, partition_by: list[str] | None
     w.csv(path)
 
 
+def write_quoted_csv(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Headered CSV with every field quoted and quotes inside doubled, so that any text keeps its
+    line breaks and blanks."""
+    (df.write.mode("overwrite").option("header", True).option("sep", sep).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """One JSON object per line; non-ASCII characters are written as themselves."""
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
@@ -47,13 +54,6 @@ def write_text_lines(df: DataFrame, column: str, path: str, partition_by: list[s
     w.text(path)
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _generation(stored: DataFrame) -> tuple[int, int]:
     """The newest generation of a score table and the number of its deltas."""
     row = stored.groupBy("generation").agg(F.count_distinct("delta").alias("n")).orderBy(F.desc("generation")).first()
@@ -75,7 +75,7 @@ def upsert_current_scores(spark: SparkSession, batch: DataFrame, path: str, max_
     current rows. After ``max_deltas`` deltas the table is compacted into a new
     generation; the older one stays for its readers and can be deleted later.
     Only one job at a time may merge into a table."""
-    stored = _read_if_exists(spark, path)
+    stored = read_if_exists(spark, path)
     generation, deltas = _generation(stored) if stored is not None else (0, 0)
     current_scores(batch).drop("failed").write.parquet(f"{path}/generation={generation}/delta=d{uuid.uuid4().hex}")
     if deltas + 1 >= max_deltas:
