@@ -209,6 +209,7 @@ def test_context_tree_gives_probabilities(spark, odd):
     assert got[61]["score"] / 8 < got[50]["score"] / len(" ".join(words(50, 50))) and got[61]["n_known"] == 1
     blind = lm_score.score_texts(odd, F.lit(False)).where("doc_id = 5").first()
     assert blind["score"] == pytest.approx(-np.log10(256) * (len("É one".encode()) + 1), rel=1e-4)
+    assert (blind["n_known"], blind["train_tokens"], blind["base_score"]) == (0, 0, 0)
     patterns, times = np.arange(256), np.bincount([97] * 9 + [98], minlength=256)
     _, top = context_tree.weigh(context_tree.decisions(patterns, times)[0], context_tree.DEPTH, context_tree.TOP + 1)
     assert np.sum(10.0 ** context_tree.pattern_log10(patterns, times, context_tree.fit_top(top))) == pytest.approx(1, abs=1e-4)

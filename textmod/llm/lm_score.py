@@ -155,9 +155,9 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     words between ASCII white space and one end for each text: base_score sums log10((c + 1) /
     (N + V + 1)) over them, where c is a token's count in training, N (train_tokens) the count of
     all and V the number of distinct ones; n_known tokens have c > 0. A null text counts as
-    empty. Without training rows every byte value is equally likely."""
+    empty. Without training rows no token is known, and every byte value is equally likely."""
     counts = checkpoint(count_patterns(docs, training))
-    words = counts.where("kind = 'word'").select("key", "n")
+    words = counts.where("kind = 'word' and n > 0").select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     common = words.where(F.col("n") >= total * WORD_SHARE).toPandas().sort_values("key")
     keys, times = common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
