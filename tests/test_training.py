@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from textmod.functions import lexicons as lx
+from textmod.operators import corpus as C
+from textmod.operators import evaluation as E
 from textmod.operators import training as T
 from textmod.operators.baselines import remap_baseline_labels
 from textmod.operators.head import fit_head, grad_expr, loss_expr
 from textmod.operators.linear import score_linear
+from textmod.sources.fingerprints import fingerprint
 from tests.conftest import sf_dir
 
 # Made-up training rows: toxic rows carry planted words, clean rows do not.
@@ -103,6 +106,24 @@ def test_training_selects_one_winner_and_reuses_stored_families(spark, tmp_path)
         assert again[name]["f1_macro"] == pytest.approx(row["f1_macro"]) and 0 <= row["f1_micro"] <= 1
 
 
+def test_the_stored_winner_scores_as_it_was_measured(spark, tmp_path):
+    from textmod.plans import training
+    from textmod.sources.tables import read_table
+    base, out = sf_dir("0.001"), str(tmp_path / "out")
+    report = training.train_and_select_model(spark, base, ("logistic", "boosted_trees"), rounds=5, out=out).where("is_best").first()
+    scores = training.score_with_trained_winner(spark, base, out)
+    comments = read_table(spark, base, "heldout_comments")
+    assert scores.count() == comments.count() and scores.first()["model"] == report["model"]
+    measured = C.evaluation_set(comments, read_table(spark, base, "heldout_labels"))
+    assert E.multilabel_metrics(training.elements_of(scores, measured, "m")).first()["f1_macro"] == pytest.approx(report["f1_macro"], abs=1e-3)
+
+
+def test_a_fingerprint_follows_the_rows_and_not_their_order(spark):
+    rows = spark.createDataFrame([(i, None if i % 3 else "x") for i in range(20)], "a int, b string")
+    assert fingerprint(rows) == fingerprint(rows.repartition(5).orderBy("b"))
+    assert len({fingerprint(r) for r in (rows, rows.limit(19), rows.union(rows), rows.withColumn("b", F.lit("x")))}) == 4
+
+
 def test_irony_model_is_stored_with_its_report(spark, tmp_path):
     from textmod.operators.linear import LinearBundle
     from textmod.plans.training import train_irony_classifier
