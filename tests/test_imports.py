@@ -59,7 +59,7 @@ def test_splits_are_stacked_whatever_their_columns(spark, tmp_path):
     got = {tuple(r) for r in imports.stack_dataset_splits(spark, str(tmp_path)).collect()}
     assert got == {(1, "train", "long enough", 1, 1), (3, "train", "another text", 0, 0), (4, "test", "a third text", 1, 1)}
     spark.createDataFrame([(5, "x")], "post_id long, text string").write.parquet(str(tmp_path / "validation"))
-    with pytest.raises(ValueError):
+    with pytest.raises(AnalysisException, match="label"):
         imports.stack_dataset_splits(spark, str(tmp_path))
 
 

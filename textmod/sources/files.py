@@ -16,7 +16,6 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from textmod.functions import lexicons as lx
 from textmod.functions.text import trim_space
-from textmod.operators.corpus import LABEL_CANDIDATES, TEXT_CANDIDATES
 from textmod.sources.quoted_csv import header_names, read_quoted_csv
 
 LABELLED_SCHEMA = StructType([StructField("id", StringType()), StructField("comment_text", StringType()),
@@ -45,20 +44,22 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def read_dataset_splits(spark: SparkSession, paths: dict[str, str], key: str) -> DataFrame:
-    """(key, split, text, flag) of whichever of the named split tables exist.
+def read_dataset_splits(spark: SparkSession, paths: dict[str, str], columns: Sequence[str | Sequence[str]]) -> DataFrame:
+    """Stack whichever of the named split tables exist, with a ``split`` column;
+    an absent optional source gives an empty corpus with the requested columns. A split
+    that exists but lacks a column is an error.
 
-    Each split names its columns in its own way: the first known names that it has are
-    taken. A split that has none of them is an error, an absent one is not."""
+    Where splits name a column differently, give all its names: each split's first one is taken, as a
+    string under the first name of all."""
+    names = [c if isinstance(c, str) else c[0] for c in columns]
     parts = []
     for split, path in paths.items():
         if (stored := read_if_exists(spark, path)) is None:
             continue
-        text, flag = (next((n for n in names if n in stored.columns), None) for names in (TEXT_CANDIDATES, LABEL_CANDIDATES))
-        if text is None or flag is None:
-            raise ValueError(f"the split {split} has no column for its text or its label: {stored.columns}")
-        parts.append(stored.select(key, F.lit(split).alias("split"), F.col(text).alias("text"), F.col(flag).cast("string").alias("flag")))
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], f"{key} string, split string, text string, flag string")
+        own = [F.col(c) if isinstance(c, str) else F.col(next((n for n in c if n in stored.columns), c[0])).cast("string") for c in columns]
+        parts.append(stored.select(*[c.alias(n) for c, n in zip(own, names)], F.lit(split).alias("split")))
+    fields = "".join(f"{n} string, " for n in names)
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], f"{fields}split string")
 
 
 REPORT_FIELDS = {"run_id": "bigint", "version": "string", "model": "string", "split": "string", "f1_micro": "double", "f1_macro": "double",
