@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 import re
 from collections.abc import Iterator
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ TRAINING_ROWS = 400
 # Words of one chain. Longer texts are labelled in consecutive chains.
 PASSAGE_WORDS = 64
 UNKNOWN = "und"
-# Word weights that a worker remembers.
-CACHE_WORDS = 1_000_000
+# Words whose weights a worker remembers, about 150 bytes each. Common words come first.
+CACHE_WORDS = 200_000
 NOT_LETTERS = r"\PL+"
 
 
@@ -37,7 +38,8 @@ def fit_model(docs: DataFrame, rows: int) -> LanguageField:
 
     @frees_memory
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = sorted((r["lang"], re.findall(r"[^\W\d_]+", r["text"].lower())) for batch in batches for r in batch.to_pylist())
+        # Equal words share one string, which takes a fraction of the memory.
+        texts = sorted((r["lang"], list(map(intern, re.findall(r"[^\W\d_]+", r["text"].lower())))) for batch in batches for r in batch.to_pylist())
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(LanguageField.fit(texts))], pa.binary())], ["model"])
 
     drawn = labelled.where(F.col("draw") <= limits[F.col("lang")]).select("lang", "text").limit(2 * rows * len(sizes)).repartition(1)
