@@ -22,7 +22,7 @@ from textmod.llm.pieces import PieceEncoder
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Each task starts with an empty memory of pieces, so that idle workers hold none.
-ENCODER_PIECES = 200_000
+ENCODER_PIECES = 100_000
 # Bytes of text to encode at a time. A worker needs some 40 MB less than with 2.5 MB, and no more time.
 TEXT_BYTES = 1_000_000
 
