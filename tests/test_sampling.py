@@ -49,6 +49,28 @@ def test_copies_are_restored_in_chunks(spark, monkeypatch):
     assert got == {"a": 1, "b": 10, "c": 34, None: 2}
 
 
+def test_first_rows_equal_a_sorted_list(spark):
+    """Every cut of rows with copies and a missing key, with and without rows that are always kept."""
+    keys = [None, "a", *["b"] * 7, *"cdefghijklmnopqrstuvwxyz"]
+    df = spark.createDataFrame([(k, k in ("c", "x")) for k in keys], "k string, free boolean").repartition(3)
+    bucket = F.when(F.col("k") < "f", "0").when(F.col("k") < "p", "1").when(F.col("k").isNotNull(), "2")
+    for q in (1, 4, 99):
+        got = [r["k"] for r in ranking.first_rows(df, q, ["k"], bucket).collect()]
+        assert sorted(got, key=lambda k: k or "") == keys[:q]
+    for q in (0, 9, 20):
+        got = [r["k"] for r in ranking.first_rows(df, q, ["k"], bucket, always=F.col("free")).collect()]
+        assert sorted(got, key=lambda k: k or "") == sorted([k for k in keys if k not in ("c", "x")][:q] + ["c", "x"], key=lambda k: k or "")
+
+
+def test_only_the_bucket_of_the_cut_is_shuffled(spark):
+    df = spark.range(2_000).selectExpr("id post_id", "repeat('text ', 20) text")
+    taken = ranking.first_rows(df, 500, ["post_id"], F.floor(F.col("post_id") / 300))
+    plan = taken._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    passed = [line for line in plan if line.lstrip().startswith(":")]
+    assert passed and not any(step in line for line in passed for step in ("Window", "Aggregate", "Repartition", "Sort"))
+    assert any("Window" in line for line in plan)
+
+
 def test_cap_sample_takes_all_when_fewer(spark):
     df = spark.createDataFrame([(i,) for i in range(5)], "post_id long")
     assert M.cap_sample(df, 10).count() == 5

@@ -184,9 +184,8 @@ def corpus_summary(corpus: DataFrame) -> DataFrame:
 
 def _hash_sample(corpus: DataFrame, cond: Column, n: int) -> DataFrame:
     """The first n rows (copies counted) satisfying cond, by seeded hash of comment_id."""
-    rows = collapse_copies(corpus.filter(cond).select("comment_id", "cleaned_text"), "_copies")
-    rows = rows.withColumn("_h", seeded_hash("comment_id"))
-    return first_rows(rows, n, [F.col("_h"), F.col("comment_id")], hash_bucket(F.col("_h")), weight="_copies")
+    rows, h = corpus.filter(cond).select("comment_id", "cleaned_text"), seeded_hash("comment_id")
+    return collapse_copies(first_rows(rows, n, [h, F.col("comment_id")], hash_bucket(h)), "_copies")
 
 
 def _word_counts(rows: DataFrame, cls: str) -> DataFrame:

@@ -70,24 +70,32 @@ def restore_copies(df: DataFrame, count_col: str = "_copies") -> DataFrame:
     return dealt.withColumn("_i", F.explode(F.sequence(F.lit(1), size))).drop("_i", "_chunk", count_col)
 
 
-def first_rows(
-    df: DataFrame,
-    q: Column | int,
-    order: Sequence[Column | str],
-    bucket: Column,
-    partition_by: Sequence[str] = (),
-    weight: str | None = None,
-) -> DataFrame:
-    """Rows whose position is within the first ``q`` (per partition). With a
-    weight, a copy-group straddling the cut keeps only the copies inside it and
-    the weight column is reduced accordingly."""
-    qc = q if isinstance(q, Column) else F.lit(q)
-    ranked = positions(df, order, bucket, partition_by, weight, name="_pos")
-    kept = ranked.filter(F.col("_pos") <= qc)
-    if weight:
-        kept = kept.withColumn(weight, F.least(F.col(weight), qc - F.col("_pos") + 1))
-        kept = kept.drop("_pos_end")
-    return kept.drop("_pos")
+def first_rows(df: DataFrame, q: int, order: Sequence[Column | str], bucket: Column,
+               always: Column | None = None) -> DataFrame:
+    """The first ``q`` rows of ``df`` in ``order``, and all rows where ``always`` holds, which don't count.
+
+    Bucket totals show in which bucket the cut falls. Rows of lower buckets pass a filter
+    where they are; only the rows of that one bucket are shuffled and ranked. Copies of a row
+    are first collapsed into a count, so that they don't burden one task. Rows without a bucket
+    come first."""
+    free = F.lit(False) if always is None else F.coalesce(always, F.lit(False))
+    if q <= 0:
+        return df.where(free)
+    place = F.coalesce(bucket.cast("string"), F.lit(""))
+    totals = df.where(~free).groupBy(place.alias("_bkt")).agg(F.count(F.lit(1)).alias("_n"))
+    # One row for each bucket, so a single task can add them up.
+    upto = totals.withColumn("_upto", F.sum("_n").over(Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, 0)))
+    cut = upto.where(F.col("_upto") > q).orderBy("_bkt").first()
+    if cut is None:
+        return df
+    rest = q - (cut["_upto"] - cut["_n"])
+    below = df.where(free | (place < cut["_bkt"]))
+    if rest == 0:
+        return below
+    edge = collapse_copies(df.where(~free & (place == cut["_bkt"])))
+    end = F.sum("_copies").over(Window.partitionBy(F.lit(0)).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    taken = edge.withColumn("_end", end).withColumn("_copies", F.least("_copies", F.lit(rest) - F.col("_end") + F.col("_copies")))
+    return below.unionByName(restore_copies(taken.where("_copies > 0").drop("_end")))
 
 
 def top_k(

@@ -55,6 +55,12 @@ def sq(word: str) -> str:
     return "'" + word.replace("'", "''") + "'"
 
 
+def trimmed_sql(x: str) -> str:
+    """``x`` without white space of any kind at its ends."""
+    space = "[\\s\\p{Z}\\x0B\\x1C-\\x1F\\x85]"
+    return f"regexp_replace({x}, '^{space}+|{space}+$', '', 'g')"
+
+
 def str_list(words) -> str:
     return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
 

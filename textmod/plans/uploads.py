@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textmod.plans.sqlparts import trimmed_sql
 from textmod.session import output_dir
 from textmod.sources import uploads as U
 from textmod.sources.tables import read_table
@@ -19,8 +20,7 @@ def read_comment_lines(spark: SparkSession, base: str) -> DataFrame:
     return U.read_comment_lines(upload_lines(spark, base))
 
 
-_WS = "[\\s\\p{Z}\\x0B\\x1C-\\x1F\\x85]"
-_TRIM = f"regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g')"
+_TRIM = trimmed_sql("line")
 
 READ_COMMENT_LINES_SQL = f"""SELECT upload_id, line_no, {_TRIM} AS text FROM upload_lines
 WHERE file_name LIKE '%.txt' AND {_TRIM} <> ''"""
