@@ -12,7 +12,8 @@ from textmod.operators import evaluation as E
 from textmod.operators import training as T
 from textmod.operators.baselines import remap_baseline_labels
 from textmod.operators.head import fit_head, grad_expr, loss_expr
-from textmod.operators.linear import score_linear
+from textmod.operators.linear import LinearBundle, score_linear
+from textmod.plans import training
 from textmod.sources.fingerprints import fingerprint
 from tests.conftest import sf_dir
 
@@ -130,3 +131,19 @@ def test_irony_model_is_stored_with_its_report(spark, tmp_path):
     report = {r["split"]: r for r in train_irony_classifier(spark, sf_dir("0.001"), out=str(tmp_path / "irony")).collect()}
     assert set(report) == {"validation", "test"} and all(0 <= r["accuracy"] <= 1 for r in report.values())
     assert set(LinearBundle.load(spark, str(tmp_path / "irony")).intercepts) == {"label"}
+
+
+def test_mixed_corpus_model_beats_calling_everything_toxic(spark, tmp_path):
+    out = str(tmp_path / "model")
+    rows = {r["label"]: r for r in training.train_mixed_corpus_model(spark, sf_dir("0.01"), out=out).collect()}
+    toxic = rows["toxic"]
+    assert len(rows) == 6 and len({r["n"] for r in rows.values()}) == 1
+    assert toxic["f1_tuned"] > 2 * toxic["positives"] / (toxic["n"] + toxic["positives"])
+    stored = LinearBundle.load(spark, out + "/bundle")
+    assert stored.cleaner == "multilingual" and stored.thresholds == {l: r["threshold"] for l, r in rows.items()}
+    # The report follows from the stored model: score its rows again.
+    docs = spark.read.parquet(out + "/documents").where("part = 'report'")
+    again = score_linear(docs.drop("toxic"), stored, key="doc_id", text="text").select("doc_id", F.col("toxic").alias("score"))
+    got = again.join(docs, "doc_id").select("toxic", F.col("score") > toxic["threshold"]).collect()
+    hits = sum(y == 1 and fired for y, fired in got)
+    assert len(got) == toxic["n"] and toxic["f1_tuned"] == pytest.approx(2 * hits / (sum(f for _, f in got) + toxic["positives"]))
