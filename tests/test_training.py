@@ -32,6 +32,11 @@ def corpus(spark):
     return df
 
 
+def test_solvers_exchange_no_more_gradients_for_more_rows():
+    assert [T.solver_partitions(n) for n in (0, 9_000, 100_000, 1_700_000, 10_000_000)] == [1, 1, 10, 10, 10]
+    assert T.solver_partitions(30_000_000) == 30
+
+
 def test_logistic_separates_planted_words(spark, corpus):
     ts = T.training_set(corpus, vocabulary=spark.createDataFrame(
         [(t, 1.0, i + 1) for i, t in enumerate(["idiot", "moron", "stupid", "nice", "thanks", "good"])],
