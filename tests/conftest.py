@@ -27,3 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sf001():
     return sf_dir("0.01")
+
+
+def shuffles(df) -> int:
+    """How often the plan of ``df`` moves rows between tasks; broadcasts don't count."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
