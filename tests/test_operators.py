@@ -77,3 +77,12 @@ def test_approx_quantiles_within_rank_bounds(spark):
         hi = sum(1 for v in vals if v <= r["value"])
         target = r["p"] * n
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_terms_are_counted_within_each_text(spark):
+    from textmod.operators.features import doc_term_counts
+
+    docs = spark.createDataFrame([(1, "film film film a good"), (2, ""), (3, None), (4, "good")], "id long, cleaned_text string")
+    counts = doc_term_counts(docs, "id")
+    assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in counts.collect()} == {(1, "film", 3), (1, "good", 1), (1, "film film", 2), (1, "film good", 1), (4, "good", 1)}
