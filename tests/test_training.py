@@ -57,6 +57,23 @@ def test_head_loss_falls(spark, corpus):
         assert history[-1] < history[0]
 
 
+def test_an_epoch_of_the_head_is_one_pass_with_exact_gradients(spark):
+    # Made-up documents, one of them without terms; the second counts three times.
+    rows = spark.createDataFrame([("a", 1, 0, 1), ("b", 0, 0, 3), ("c", 1, 1, 1)], "comment_id string, x int, y int, n int")
+    feats = spark.createDataFrame([("a", "u", 0.6), ("a", "v", 0.8), ("b", "v", 1.0)], "comment_id string, term string, weight double")
+    jobs = spark.sparkContext.statusTracker()
+    ran = []
+    for epochs in (1, 5):
+        spark.sparkContext.setJobGroup(f"head{epochs}", "")
+        weights, bias, history = fit_head(feats, rows, ("x", "y"), epochs=epochs, step=1.0, copies="n")
+        ran.append(len(jobs.getJobIdsForGroup(f"head{epochs}")))
+        if epochs == 1:
+            assert weights["x"] == pytest.approx({"u": 0.03, "v": (0.4 - 1.5) / 10}) and weights["y"] == pytest.approx({"u": -0.03, "v": -0.19})
+            assert bias == pytest.approx({"x": -0.05, "y": -0.15}) and history[0] == pytest.approx(0.6931472)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert ran[1] - ran[0] <= 4 * 3
+
+
 def test_focal_gradient_matches_finite_differences(spark):
     rows = [(z, y) for z in (-3.0, -0.5, 0.0, 0.7, 2.5) for y in (0, 1)]
     df = spark.createDataFrame(rows, "z double, y int")

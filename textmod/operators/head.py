@@ -1,16 +1,17 @@
 """A linear multi-label sigmoid head fitted by full-batch gradient descent on
-long TF-IDF features, under binary cross-entropy or focal loss.
+TF-IDF features, under binary cross-entropy or focal loss.
 
-Each epoch is two distributed aggregates: margins per document (the feature
-table is partitioned by document, so this needs no shuffle) and gradients per
-term (map-side partial sums, then one shuffle of at most vocabulary-sized
-partial results). Only the weights, bounded by the vocabulary cap, live on the
+The terms of each document are gathered in its row once. An epoch is then one pass over these rows: margins and
+gradients stay in the document's row, each task adds its rows' gradients up by term, and one shuffle of at most
+vocabulary-sized partial results adds up the tasks. Only the weights, bounded by the vocabulary cap, live on the
 driver between epochs."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,27 +49,48 @@ def grad_expr(z: Column, y: Column, loss: str, gamma: float = FOCAL_GAMMA) -> Co
     return F.when(y == 1, pos).otherwise(neg)
 
 
-def _margins(features: DataFrame, rows: DataFrame, weights: dict, bias: dict, labels, key: str) -> DataFrame:
-    spark = rows.sparkSession
-    terms = sorted({t for w in weights.values() for t in w})
-    table = spark.createDataFrame([(t, *[float(weights[l].get(t, 0.0)) for l in labels]) for t in terms],
-                                  "term string, " + ", ".join(f"_w{i} double" for i in range(len(labels)))) \
-        if terms else None
-    if table is None:
-        m = rows.select(key, *[F.lit(0.0).alias(f"_s{i}") for i in range(len(labels))])
-    else:
-        j = features.join(F.broadcast(table), "term")
-        m = j.groupBy(key).agg(*[F.sum(F.col("weight") * F.col(f"_w{i}")).alias(f"_s{i}") for i in range(len(labels))])
-    out = rows.join(m, key, "left")
-    return out.select(key, *labels, "_c", *[(F.lit(float(bias[l])) + F.coalesce(F.col(f"_s{i}"), F.lit(0.0))).alias("_z" + l)
-                                      for i, l in enumerate(labels)])
+def _packed(numbers: pa.Array) -> pa.Array:
+    """The numbers of each list as bytes, which reach Python tasks as they are."""
+    ends, values = numbers.offsets.to_numpy(), numbers.values.to_numpy()
+    return pa.array([values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
 
 
-def mean_loss(features: DataFrame, rows: DataFrame, weights: dict, bias: dict, labels=lx.LABELS,
-              key: str = "comment_id", loss: str = "bce") -> float:
-    z = _margins(features, rows, weights, bias, labels, key)
-    total = sum(loss_expr(F.col("_z" + l), F.col(l), loss) for l in labels)
-    return z.agg(F.sum(F.col("_c") * total) / (F.sum("_c") * len(labels))).first()[0]
+def _flat(at: pa.Array, weight: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, term, weight) of each term of a batch of documents."""
+    at, weight = at.to_pylist(), weight.to_pylist()
+    return np.repeat(np.arange(len(at)), [len(a) // 4 for a in at]), np.frombuffer(b"".join(at), np.int32), np.frombuffer(b"".join(weight))
+
+
+def _gradient_sums(docs: DataFrame, table: np.ndarray, labels: Sequence[str], loss: str) -> np.ndarray:
+    """For each term one line with its gradient under each label, and its documents' summed loss. ``table`` holds the
+    weights, one line for each term."""
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+    terms, outputs = len(table), len(labels) + 1
+
+    def margins(at: pa.Array, weight: pa.Array) -> pa.Array:
+        row, term, x = _flat(at, weight)
+        sums = np.stack([np.bincount(row, x * w[term], len(at)) for w in shared.value.T], axis=1)
+        return pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * sums.shape[1], sums.ravel())
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((outputs, terms))
+        for batch in batches:
+            row, term, x = _flat(batch["at"], batch["weight"])
+            for i in range(outputs):
+                sums[i] += np.bincount(term, x * batch[f"s{i}"].to_numpy()[row], terms)
+        held = np.flatnonzero(sums.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), *map(pa.array, sums[:, held])], ["term", *[f"s{i}" for i in range(outputs)]])
+
+    scored = docs.withColumn("z", F.arrow_udf(margins, "array<double>")("at", "weight"))
+    found = [grad_expr(F.col("z")[i], F.col(l), loss) for i, l in enumerate(labels)]
+    found.append(sum(loss_expr(F.col("z")[i], F.col(l), loss) for i, l in enumerate(labels)))
+    parts = scored.select("at", "weight", *[(F.col("_c") * x).alias(f"s{i}") for i, x in enumerate(found)]).mapInArrow(
+        add_up, "term int, " + ", ".join(f"s{i} double" for i in range(outputs)))
+    added = parts.groupBy("term").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(outputs)]).toArrow()
+    sums = np.zeros((terms, outputs))
+    sums[added["term"].to_numpy()] = np.stack([added[f"s{i}"].to_numpy() for i in range(outputs)], axis=1)
+    shared.unpersist()
+    return sums
 
 
 def fit_head(features: DataFrame, rows: DataFrame, labels: Sequence[str] = lx.LABELS, key: str = "comment_id",
@@ -83,34 +105,27 @@ def fit_head(features: DataFrame, rows: DataFrame, labels: Sequence[str] = lx.LA
     (repeats counted) and labels."""
     labels = tuple(labels)
     features = features.select(key, "term", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    terms = sorted(r["term"] for r in features.select("term").distinct().collect())  # bounded by the vocabulary cap
+    places = features.sparkSession.createDataFrame(list(enumerate(terms)), "at int, term string")
+    held = features.join(F.broadcast(places), "term").groupBy(key).agg(F.collect_list(F.struct("at", "weight")).alias("_e"))
+    # The bias is the weight of one more term, which every document has once.
+    own = lambda name, kind, last: F.concat(F.coalesce(F.col(f"_e.{name}"), F.array().cast(f"array<{kind}>")), F.array(F.lit(last)))
+    packed = F.arrow_udf(_packed, "binary")
     c = F.col(copies).cast("double") if copies else F.lit(1.0)
-    rows = rows.select(key, *labels, c.alias("_c")).persist(StorageLevel.MEMORY_AND_DISK)
-    n = rows.agg(F.sum("_c")).first()[0]
-    scale = 1.0 / (n * len(labels))
-    weights = {l: {} for l in labels}
-    bias = {l: 0.0 for l in labels}
-    history = []
-    for _ in range(epochs):
-        z = _margins(features, rows, weights, bias, labels, key)
-        g = z.select(key, "_c", *[(F.col("_c") * grad_expr(F.col("_z" + l), F.col(l), loss)).alias("_g" + l)
-                                  for l in labels],
-                     *[loss_expr(F.col("_z" + l), F.col(l), loss).alias("_l" + l) for l in labels]).persist()
-        sums = g.agg(*[F.sum("_g" + l).alias(l) for l in labels],
-                     (F.sum(F.col("_c") * sum(F.col("_l" + l) for l in labels)) / (F.sum("_c") * len(labels)))
-                     .alias("_loss")).first()
-        history.append(sums["_loss"])
-        grads = features.join(g.select(key, *["_g" + l for l in labels]), key).groupBy("term").agg(
-            *[F.sum(F.col("weight") * F.col("_g" + l)).alias(l) for l in labels])
-        for r in grads.collect():  # one row per vocabulary term: bounded by the vocabulary cap
-            for l in labels:
-                weights[l][r["term"]] = weights[l].get(r["term"], 0.0) - step * scale * r[l]
-        for l in labels:
-            bias[l] -= step * scale * sums[l]
-        g.unpersist()
-    history.append(mean_loss(features, rows, weights, bias, labels, key, loss))
+    docs = rows.select(key, *labels, c.alias("_c")).join(held, key, "left").select(
+        *labels, "_c", packed(own("at", "int", len(terms))).alias("at"), packed(own("weight", "double", 1.0)).alias("weight")).persist(StorageLevel.MEMORY_AND_DISK)
+    scale = 1.0 / ((docs.agg(F.sum("_c")).first()[0] or 1.0) * len(labels))
     features.unpersist()
-    rows.unpersist()
-    return weights, bias, history
+    table = np.zeros((len(terms) + 1, len(labels)))
+    history = []
+    for epoch in range(epochs + 1):
+        sums = _gradient_sums(docs, table, labels, loss)
+        history.append(float(sums[-1, -1] * scale))
+        if epoch < epochs:
+            table -= step * scale * sums[:, :-1]
+    docs.unpersist()
+    weights = {l: dict(zip(terms, table[:-1, i].tolist())) for i, l in enumerate(labels)}
+    return weights, dict(zip(labels, table[-1].tolist())), history
 
 
 def head_table(spark, weights: dict, bias: dict) -> DataFrame:
