@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from textmod.functions import lexicons as lx
 from textmod.functions.text import single_line
 from textmod.sources.files import read_metric_reports
-from textmod.sources.writers import read_current_scores, upsert_current_scores, write_json_lines, write_text_lines
+from textmod.sources.writers import (balanced_by_key, read_current_scores, upsert_current_scores, write_json_lines,
+                                     write_text_lines)
 
 T0 = dt.datetime(2024, 5, 1)
 
@@ -70,3 +71,17 @@ def test_metric_reports_both_shapes(spark, tmp_path):
     (tmp_path / "b.json").write_text(json.dumps({"metadata": {"version": "v2"}, "results": [result, result]}))
     rows = read_metric_reports(spark, str(tmp_path / "*.json")).collect()
     assert len(rows) == 3 and rows[0]["per_label"]["toxic"]["f1"] == 0.8 and rows[0]["roc_auc"] is None
+
+
+def test_rows_counted_beforehand_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).select((F.col("id") % 7).alias("k"), "id")
+    counted = rows.groupBy("k").agg(F.count(F.lit(1)).alias("rows"))
+    found = balanced_by_key(rows.mapInArrow(passed, "k long, id long"), "k", rows_per_file=5, counted=counted).collect()
+    assert sorted(found) == sorted(rows.collect()) and read.value == 100
