@@ -53,9 +53,10 @@ cp AS (SELECT comment_id, any_value(cleaned_text) AS cleaned_text, count(*) AS c
 SELECT * FROM vocab"""
 
 
-def split_documents(spark: SparkSession, base: str, test_share: float = 0.2) -> DataFrame:
-    """Distinct clean documents with their repeat count and stratified split."""
-    docs = collapse_copies(clean_training_corpus(spark, base), "_copies")
+def split_documents(spark: SparkSession, base: str, test_share: float = 0.2, docs: DataFrame | None = None) -> DataFrame:
+    """Distinct clean documents with their repeat count and stratified split. A caller that keeps the
+    distinct documents gives them as ``docs``, so that they are not made again for the split."""
+    docs = collapse_copies(clean_training_corpus(spark, base), "_copies") if docs is None else docs
     split = M.stratified_split(docs.select("comment_id", "toxic"), test_share).select("comment_id", "split")
     return docs.join(split, "comment_id")
 
@@ -64,10 +65,13 @@ def build_tfidf_features(spark: SparkSession, base: str, test_share: float = 0.2
     """Split the clean corpus, fit the vocabulary on the training split and store
     TF-IDF features and labels of both splits (partitioned by split) and the
     vocabulary. Returns the stored features."""
-    docs = split_documents(spark, base, test_share).persist(StorageLevel.MEMORY_AND_DISK)
+    # The split and the features both need the clean texts, so these are cleaned and collapsed once.
+    distinct = collapse_copies(clean_training_corpus(spark, base), "_copies").persist(StorageLevel.MEMORY_AND_DISK)
+    docs = split_documents(spark, base, test_share, distinct).persist(StorageLevel.MEMORY_AND_DISK)
     counts = X.doc_term_counts(docs, extra=["split", "_copies"]).persist(StorageLevel.MEMORY_AND_DISK)
     train = counts.filter(F.col("split") == "train")
     n_train = docs.filter(F.col("split") == "train").agg(F.sum("_copies")).first()[0] or 0
+    distinct.unpersist()  # docs hold the texts from here on
     vocab = X.vocabulary_from_counts(train, n_train)
     out = output_dir(spark, "tfidf")
     write_table(vocab, out + "/vocabulary")
